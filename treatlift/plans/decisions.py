@@ -93,7 +93,7 @@ def decision_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target / do-not-target / exclude per current exposure; the decision
     table is written and read back."""
     labels = _labelled(spark, data_dir).select("exposure_id", "u_score", "expected_profit", "decision")
-    path = table_location(spark, "decision_labels")
+    path = table_location(spark, "decision_labels", data_dir)
     labels.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -84,7 +84,7 @@ def effect_by_all_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign effect report over every grouping dimension in one scan; the
     report is written as a table and read back."""
     report = effect_by_all_dims_report(current(spark, data_dir))
-    path = table_location(spark, "effect_report")
+    path = table_location(spark, "effect_report", data_dir)
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).orderBy("dim", "dim_value")
 

@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,12 @@ def warehouse_dir(spark: SparkSession) -> str:
     return root
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Folder of an output table called ``name``."""
-    return os.path.join(warehouse_dir(spark), name)
+def table_location(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder of an output table called ``name``. Tables derived from one
+    input folder are kept apart from those of another one (``source``), so
+    that incremental tables never mix inputs."""
+    root = warehouse_dir(spark)
+    if source:
+        tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+        root = os.path.join(root, f"{os.path.basename(os.path.normpath(source))}-{tag}")
+    return os.path.join(root, name)
