@@ -1,8 +1,9 @@
 """Where jobs keep what they write: shared locations taken from the session.
 
 * Lineage is cut with ``DataFrame.checkpoint()`` into the cluster's shared
-  checkpoint folder (``spark.checkpoint.dir``). It must be set; jobs never
-  fall back to a machine-local folder.
+  checkpoint folder (``spark.checkpoint.dir``). When none is configured,
+  jobs use ``_checkpoints`` inside the warehouse, which is shared storage as
+  well; they never fall back to a machine-local temporary folder.
 * Tables a job writes go under ``spark.treatlift.warehouse`` when set, else
   under ``spark.sql.warehouse.dir``.
 """
@@ -18,18 +19,13 @@ WAREHOUSE_CONF = "spark.treatlift.warehouse"
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder; raise if none is configured."""
+    """The session's reliable checkpoint folder, set from the warehouse when
+    the session names none."""
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         conf = spark.conf.get("spark.checkpoint.dir", None)
-        if conf:
-            spark.sparkContext.setCheckpointDir(conf)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared location "
-            "(or call SparkContext.setCheckpointDir)"
-        )
+        spark.sparkContext.setCheckpointDir(conf or os.path.join(warehouse_dir(spark), "_checkpoints"))
+        found = spark.sparkContext.getCheckpointDir()
     return found
 
 
