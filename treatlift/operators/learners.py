@@ -15,6 +15,7 @@ the same trees whatever order the rows arrived in.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -30,8 +31,9 @@ SEED = 42
 @dataclass(frozen=True)
 class ForestSettings:
     num_trees: int
-    max_depth: int = 8
+    max_depth: int = 6
     max_bins: int = 32
+    max_memory_mb: int = 1024
     feature_subset: str = "onethird"
     bootstrap: bool = True
     min_instances_per_node: int = 1
@@ -57,6 +59,7 @@ def _fit(data: DataFrame, settings: ForestSettings) -> RandomForestRegressionMod
         featureSubsetStrategy=settings.feature_subset,
         bootstrap=settings.bootstrap,
         minInstancesPerNode=settings.min_instances_per_node,
+        maxMemoryInMB=settings.max_memory_mb,
         seed=settings.seed,
     )
     return rf.fit(data)
@@ -89,15 +92,20 @@ def s_learner(rows: DataFrame, design: Design, key: str = "exposure_id", t: str
 
 def t_learner_models(rows: DataFrame, design: Design, key: str = "exposure_id", t: str = "treatment_exposed",
                      y: str = "conversion", settings: ForestSettings = T_SETTINGS):
-    """Fit the treated-arm and control-arm forests."""
+    """Fit the treated-arm and control-arm forests. The two fits are
+    independent, so they are submitted from two driver threads and their
+    level-by-level jobs share the cluster."""
     laid = _stable_layout(rows, key)
-    models = []
-    for arm in (1, 0):
+
+    def fit_arm(arm: int) -> RandomForestRegressionModel:
         train = design.assemble(laid.filter(F.col(t) == arm), keep=[y]).select(
             "features", F.col(y).cast("double").alias("label")
         )
-        models.append(_fit(train, settings))
-    return models[0], models[1]
+        return _fit(train, settings)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        treated, control = pool.map(fit_arm, (1, 0))
+    return treated, control
 
 
 def t_learner_score(df: DataFrame, models, design: Design, keep: list[str]) -> DataFrame:

@@ -134,3 +134,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the campaign tables (``exposures``, ``campaigns``, ``users``,
     ``profile_updates``, ``prospects``) from ``data_dir``."""
     return read_checked(spark, table_path(data_dir, name), SCHEMAS[name], name)
+
+
+def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read a campaign table stored as Parquet, CSV (with a header) or JSON
+    lines, always with the declared schema (never inferred)."""
+    schema = SCHEMAS[name]
+    if fmt == "parquet":
+        return read_checked(spark, path, schema, name)
+    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+    if fmt == "csv":
+        return reader.option("header", "true").csv(path)
+    if fmt == "json":
+        return reader.json(path)
+    raise ValueError(f"unsupported format {fmt!r}: use parquet, csv or json")

@@ -47,21 +47,7 @@ def merge_records(spark: SparkSession, records: DataFrame, stored_path: str) ->
     """Merge raw records into the stored exposure table (latest record per
     id, tombstones kept); returns the incoming latest records."""
     incoming = loads.latest_with_reason(records).checkpoint(eager=True)
-    if _hadoop_exists(spark, stored_path):
-        stored = spark.read.parquet(stored_path)
-        dates = loads.touched_partitions(stored, incoming)
-        part = stored.filter(F.col(loads.PARTITION).isin(dates))
-        merged = loads.merge_into(part, incoming).checkpoint(eager=True)
-        merged = merged.unionByName(loads.empty_markers(merged, dates))
-    else:
-        merged = incoming
-    (
-        merged.repartition(loads.PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(loads.PARTITION)
-        .parquet(stored_path)
-    )
+    loads.merge_into_table(spark, incoming, stored_path, _hadoop_exists(spark, stored_path))
     return incoming
 
 
