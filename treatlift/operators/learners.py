@@ -33,7 +33,7 @@ class ForestSettings:
     num_trees: int
     max_depth: int = 6
     max_bins: int = 32
-    max_memory_mb: int = 1024
+    max_memory_mb: int = 256
     feature_subset: str = "onethird"
     bootstrap: bool = True
     min_instances_per_node: int = 1
@@ -71,23 +71,38 @@ def _predict(model: RandomForestRegressionModel, df: DataFrame, features: str, o
     return m.transform(df)
 
 
-def s_learner(rows: DataFrame, design: Design, key: str = "exposure_id", t: str = "treatment_exposed",
-              y: str = "conversion", settings: ForestSettings = S_SETTINGS) -> DataFrame:
-    """``key`` and ``s_learner_effect`` for every row of ``rows``."""
+def s_learner_model(rows: DataFrame, design: Design, key: str = "exposure_id", t: str = "treatment_exposed",
+                    y: str = "conversion", settings: ForestSettings = S_SETTINGS) -> RandomForestRegressionModel:
+    """Fit the one-model forest on the design plus treatment."""
     with_t = Design(design.numeric + (t,), design.levels)
     train = with_t.assemble(_stable_layout(rows, key), keep=[key, y]).select(
         "features", F.col(y).cast("double").alias("label")
     )
-    model = _fit(train, settings)
-    # Both interventions are two vectors over one projection: no copy, no join.
-    enc = with_t.encode(rows, keep=[key]).withColumns({"_t1": F.lit(1.0), "_t0": F.lit(0.0)})
+    return _fit(train, settings)
+
+
+def with_s_effect(df: DataFrame, model: RandomForestRegressionModel, design: Design,
+                  t: str = "treatment_exposed") -> DataFrame:
+    """Add ``s_learner_effect``: the prediction with treatment 1 minus with
+    treatment 0. Both interventions are two vectors over one projection of the
+    same rows: no copy and no join."""
+    with_t = Design(design.numeric + (t,), design.levels)
     names = with_t.feature_names
-    both = enc
+    enc = df.select("*", *[c.alias(f"_x_{n}") for c, n in zip(with_t.columns(), names) if n != t])
+    enc = enc.withColumns({"_t1": F.lit(1.0), "_t0": F.lit(0.0)})
     for arm in ("1", "0"):
-        cols = [f"_t{arm}" if n == t else n for n in names]
-        both = VectorAssembler(inputCols=cols, outputCol=f"f{arm}").transform(both)
-    scored = _predict(model, _predict(model, both.select(key, "f1", "f0"), "f1", "_p1"), "f0", "_p0")
-    return scored.select(key, (F.col("_p1") - F.col("_p0")).alias("s_learner_effect"))
+        cols = [f"_t{arm}" if n == t else f"_x_{n}" for n in names]
+        enc = VectorAssembler(inputCols=cols, outputCol=f"_f{arm}").transform(enc)
+    scored = _predict(model, _predict(model, enc, "_f1", "_p1"), "_f0", "_p0")
+    helper = [c for c in scored.columns if c.startswith("_x_")] + ["_t1", "_t0", "_f1", "_f0", "_p1", "_p0"]
+    return scored.withColumn("s_learner_effect", F.col("_p1") - F.col("_p0")).drop(*helper)
+
+
+def s_learner(rows: DataFrame, design: Design, key: str = "exposure_id", t: str = "treatment_exposed",
+              y: str = "conversion", settings: ForestSettings = S_SETTINGS) -> DataFrame:
+    """``key`` and ``s_learner_effect`` for every row of ``rows``."""
+    model = s_learner_model(rows, design, key, t, y, settings)
+    return with_s_effect(rows, model, design, t).select(key, "s_learner_effect")
 
 
 def t_learner_models(rows: DataFrame, design: Design, key: str = "exposure_id", t: str = "treatment_exposed",
@@ -108,17 +123,31 @@ def t_learner_models(rows: DataFrame, design: Design, key: str = "exposure_id",
     return treated, control
 
 
+def with_t_effect(df: DataFrame, models, design: Design) -> DataFrame:
+    """Add both arm models' predictions and their difference
+    ``t_learner_effect``, keeping every column of ``df``."""
+    treated, control = models
+    enc = df.select("*", *[c.alias(f"_x_{n}") for c, n in zip(design.columns(), design.feature_names)])
+    enc = VectorAssembler(inputCols=[f"_x_{n}" for n in design.feature_names], outputCol="_fx").transform(enc)
+    out = _predict(control, _predict(treated, enc, "_fx", "pred_treat_model"), "_fx", "pred_control_model")
+    helper = [c for c in out.columns if c.startswith("_x_")] + ["_fx"]
+    return out.withColumn(
+        "t_learner_effect", F.col("pred_treat_model") - F.col("pred_control_model")
+    ).drop(*helper)
+
+
 def t_learner_score(df: DataFrame, models, design: Design, keep: list[str]) -> DataFrame:
     """Both arm models' predictions and their difference for every row."""
-    treated, control = models
-    feats = design.assemble(df, keep=keep)
-    out = _predict(control, _predict(treated, feats, "features", "pred_treat_model"), "features", "pred_control_model")
-    return out.select(
-        *keep,
-        "pred_treat_model",
-        "pred_control_model",
-        (F.col("pred_treat_model") - F.col("pred_control_model")).alias("t_learner_effect"),
-    )
+    return with_t_effect(df, models, design).select(*keep, "pred_treat_model", "pred_control_model", "t_learner_effect")
+
+
+def fit_both(rows: DataFrame, design: Design, key: str = "exposure_id", t: str = "treatment_exposed",
+             y: str = "conversion"):
+    """The one-model forest and both arm forests, fitted concurrently."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        s_future = pool.submit(s_learner_model, rows, design, key, t, y)
+        t_future = pool.submit(t_learner_models, rows, design, key, t, y)
+        return s_future.result(), t_future.result()
 
 
 def t_learner(rows: DataFrame, design: Design, key: str = "exposure_id", t: str = "treatment_exposed",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treatlift.operators import cells, curves, targeting
 from treatlift.operators.ranking import top_fraction
-from treatlift.plans.reports import PROFILE_DIMS, current
+from treatlift.plans.reports import PROFILE_DIMS, current, current_once
 from treatlift.session import table_location
 
 HARM_BELOW = -0.02
@@ -25,7 +25,7 @@ TOP_SHARE = 0.1
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current exposures with ``u_score``, ``s_score``, ``expected_revenue``
     and ``expected_profit``."""
-    return cells.scored_by_cells(current(spark, data_dir))
+    return cells.scored_by_cells(current_once(spark, data_dir))
 
 
 def uplift_cells(spark: SparkSession, data_dir: str) -> DataFrame:

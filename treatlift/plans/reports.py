@@ -30,6 +30,21 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_exposures(read_table(spark, data_dir, "exposures"))
 
 
+ANALYSIS_COLUMNS = (
+    "exposure_id", "user_id", "campaign_id", "segment", "country", "device", "channel",
+    "prior_visits_30d", "prior_spend_180d", "treatment_exposed", "conversion",
+    "impressions", "clicks", "spend_usd", "revenue_usd",
+)
+
+
+def current_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current exposures materialised once (analysis columns only), for jobs
+    that read them in several branches: each branch would otherwise repeat
+    the scan and the de-duplicating shuffle, since pruning gives every branch
+    its own column set."""
+    return current(spark, data_dir).select(*ANALYSIS_COLUMNS).checkpoint(eager=True)
+
+
 def balance_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covariate balance: mean prior visits and prior spend per arm."""
     ce = current(spark, data_dir)
@@ -99,7 +114,7 @@ def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.describe(current(spark, data_dir), DESCRIBED)
+    return stats.describe(current_once(spark, data_dir), DESCRIBED)
 
 
 def corr_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +152,12 @@ def spend_groups(ce: DataFrame) -> tuple[DataFrame, tuple[float, float]]:
 
 def spend_group_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-frequency tertiles of prior spend: edges, ranges and sizes."""
-    binned, edges = spend_groups(current(spark, data_dir))
+    binned, edges = spend_groups(current_once(spark, data_dir))
     return stats.bin_table(binned, "prior_spend_180d", edges)
 
 
 def effect_by_spend_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    binned, _ = spend_groups(current(spark, data_dir))
+    binned, _ = spend_groups(current_once(spark, data_dir))
     return (
         binned.filter(F.col("spend_group").isNotNull())
         .groupBy("spend_group_bin", "spend_group")
@@ -156,7 +171,7 @@ def effect_by_spend_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def treatment_rate_by_spend_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    binned, _ = spend_groups(current(spark, data_dir))
+    binned, _ = spend_groups(current_once(spark, data_dir))
     return (
         binned.filter(F.col("spend_group").isNotNull())
         .groupBy("spend_group_bin", "spend_group")
@@ -169,7 +184,7 @@ def treatment_rate_by_spend_group(spark: SparkSession, data_dir: str) -> DataFra
 def roi_by_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return on media spend, (revenue - spend) / spend, per value of each
     dimension and of the prior-spend tertile; refunds count as negative."""
-    binned, _ = spend_groups(current(spark, data_dir))
+    binned, _ = spend_groups(current_once(spark, data_dir))
     long = effects.stack_dims(binned, (*PROFILE_DIMS, "spend_group"), "revenue_usd", "spend_usd")
     sums = long.groupBy("dim", "dim_value").agg(
         F.sum("revenue_usd").alias("revenue"), F.sum("spend_usd").alias("spend")

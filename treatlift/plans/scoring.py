@@ -17,7 +17,7 @@ from treatlift.operators import cells, learners, models, targeting
 from treatlift.operators.design import CATEGORICAL_INPUTS, NUMERIC_INPUTS, complete_inputs, fit_design
 from treatlift.operators.effects import stack_dims
 from treatlift.operators.ranking import quantile_values
-from treatlift.plans.reports import PROFILE_DIMS, current
+from treatlift.plans.reports import PROFILE_DIMS, current, current_once
 from treatlift.session import table_location
 from treatlift.sources.tables import read_table
 
@@ -130,9 +130,8 @@ def learner_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of the one-model and two-model effects over the same rows."""
     rows = model_rows(spark, data_dir)
     design = fit_design(rows)
-    s = learners.s_learner(rows, design)
-    t = learners.t_learner(rows, design)
-    both = s.join(t, "exposure_id")
+    s_model, t_models = learners.fit_both(rows, design)
+    both = learners.with_t_effect(learners.with_s_effect(rows, s_model, design), t_models, design)
     return both.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.corr("s_learner_effect", "t_learner_effect").alias("corr"),
@@ -148,11 +147,12 @@ def score_all(rows: DataFrame) -> DataFrame:
     design = fit_design(rows)
     prop = models.fit_propensity(rows, design)
     logit = models.fit_logit(rows, design)
-    base = models.score(rows, prop, design, "propensity_score")
-    base = models.counterfactuals(base, logit, design)
-    s = learners.s_learner(rows, design)
-    t = learners.t_learner(rows, design).select("exposure_id", "t_learner_effect")
-    out = base.join(s, "exposure_id").join(t, "exposure_id").withColumn("uplift_score", F.col("t_learner_effect"))
+    s_model, t_models = learners.fit_both(rows, design)
+    # Every model adds columns to the same rows: no joins between model outputs.
+    out = models.score(rows, prop, design, "propensity_score")
+    out = models.counterfactuals(out, logit, design)
+    out = learners.with_t_effect(learners.with_s_effect(out, s_model, design), t_models, design)
+    out = out.withColumn("uplift_score", F.col("t_learner_effect"))
     return cells.with_expected_profit(out, "uplift_score", cells.revenue_per_conversion(rows))
 
 
@@ -222,7 +222,7 @@ def prospect_uplift_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def prospect_cell_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score prospects with the channel x device cell uplift of current
     exposures, value them at the campaign's unit cost and label them."""
-    ce = current(spark, data_dir)
+    ce = current_once(spark, data_dir)
     u_cells = cells.cell_effects(ce, cells.UPLIFT_CELL)
     pros = normalised_prospects(read_table(spark, data_dir, "prospects")).select("prospect_id", "campaign_id", "channel", "device")
     scored = cells.with_cell_score(pros, u_cells, cells.UPLIFT_CELL, "u_score")
@@ -260,8 +260,9 @@ def prospect_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _learned(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
-    t = learners.t_learner(rows, fit_design(rows)).select("exposure_id", "t_learner_effect")
-    scored = rows.join(t, "exposure_id").withColumn("uplift_score", F.col("t_learner_effect"))
+    design = fit_design(rows)
+    scored = learners.with_t_effect(rows, learners.t_learner_models(rows, design), design)
+    scored = scored.withColumn("uplift_score", F.col("t_learner_effect"))
     return cells.with_expected_profit(scored, "uplift_score", cells.revenue_per_conversion(rows)).checkpoint(eager=True)
 
 
