@@ -18,6 +18,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -34,7 +35,9 @@ class ForestSettings:
     max_depth: int = 6
     max_bins: int = 32
     max_memory_mb: int = 256
-    feature_subset: str = "onethird"
+    # A random subset of sqrt(#features) inputs per split, as in a
+    # classification forest's default.
+    feature_subset: str = "sqrt"
     bootstrap: bool = True
     min_instances_per_node: int = 1
     seed: int = SEED
@@ -62,7 +65,13 @@ def _fit(data: DataFrame, settings: ForestSettings) -> RandomForestRegressionMod
         maxMemoryInMB=settings.max_memory_mb,
         seed=settings.seed,
     )
-    return rf.fit(data)
+    # The fit reads its input several times (metadata, split candidates,
+    # binned rows); keep it so the layout shuffle above it runs once.
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return rf.fit(data)
+    finally:
+        data.unpersist()
 
 
 def _predict(model: RandomForestRegressionModel, df: DataFrame, features: str, out: str) -> DataFrame:
