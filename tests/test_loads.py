@@ -50,3 +50,29 @@ def test_incremental_merge_resumes_and_matches_batch_load(spark):
     merged = loads.exposures_incremental_merge(spark, where)
     assert_same_rows(merged, loads_sql.EXPOSURES_CLEAN_LOAD_SQL, where)
     assert stored.endswith("exposures_merged")
+
+
+def test_profile_join_without_broadcast_splits_hot_user_and_keeps_rows(spark):
+    # Force the sort-merge plan a large user table gets, and a skew threshold
+    # low enough that the shared user's partition is split into several tasks
+    # (without coalescing, so the exposure side keeps several map outputs to
+    # split by).
+    where = data_dir("sf0.01")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = loads.exposures_with_profile(spark, where)
+        assert_same_rows(df, loads_sql.EXPOSURES_WITH_PROFILE_SQL, where)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
