@@ -7,13 +7,14 @@ reaches a threshold. The steps:
 1. One pass over the texts keeps, for each document, the low two bits of 256
    minima as bit planes (64 bytes), and hashes of groups of six whole minima.
 2. Documents with the same set form one class; only one of each class goes on.
-3. Classes that share a group hash are candidates. Each is first compared with
-   the smallest and the largest of its bucket, so a bucket of many alike costs
-   one row per member and not one per pair.
-4. Only where a bucket still holds classes of different components are the
-   other pairs estimated too, and so no link between components is lost.
-5. An estimate corrected for chance collisions drops pairs far below the
-   threshold; the rest are confirmed on the full sets.
+3. Classes that share a group hash are candidates. Their similarity is
+   estimated by bit counts, corrected for chance collisions, and those not
+   clearly below the threshold are clustered: first each class with the
+   smallest and the largest of its bucket, so that a bucket of many alike costs
+   a row per member and not one per pair; then the pairs of a bucket that are
+   still in different clusters. Every link lies within a cluster.
+4. Within a cluster, links are confirmed on the full sets, block by block,
+   and only between texts that no link connects yet.
 """
 
 from __future__ import annotations
@@ -34,10 +35,13 @@ MINIMA, ROWS = 256, 6
 #: An estimate has a standard error of 0.03 or less; pairs more than five of
 #: them below the threshold aren't confirmed.
 MARGIN = 0.15
+#: Texts of one cluster that are compared in one task.
+BLOCK = 512
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**32, (MINIMA, 1), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _BAND = np.arange(1, MINIMA // ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
+_OPEN = (("node", ""), ("component", "_component"), ("sketch", "_sketch"))
 _SKETCHES = "doc_id long, n_shingles long, node binary, sketch array<long>, bands array<long>, text binary"
 
 
@@ -115,33 +119,51 @@ def _shingle_text(text: bytes, size: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(found[k:] for k in range(size)), strict=False))
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    kept: tuple[bytes, set] = (b"", set())
-    for batch in batches:
-        sure = []
-        texts = (batch.column(name).to_pylist() for name in ("a_text", "b_text"))
-        for a, b in zip(*texts, strict=True):
-            if a != kept[0]:
-                kept = (a, _shingle_text(a, size))
-            other = _shingle_text(b, size)
-            both = len(kept[1] & other)
-            sure.append(100 * both >= percent * (len(kept[1]) + len(other) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(sure, pa.bool_()))
-
-
-def _confirmed(pairs: DataFrame, table: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b`` with ``a_sketch``, ``b_sketch``) that are
-    similar enough on their full sets."""
-    likely = pairs.where(_estimate("a_sketch", "b_sketch") >= percent / 100 - MARGIN).select("a", "b").distinct()
-    likely = likely.checkpoint()
-    needed = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    texts = table.join(needed, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text"))
-    full = likely
-    for side in "ab":
-        named = texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text"))
-        full = full.join(named, side)
-    full = full.select("a", "b", "a_text", "b_text")
-    return full.mapInArrow(lambda x: _confirm(x, size, percent), "a binary, b binary").checkpoint()
+def _likely(planes: np.ndarray, at: int, least: float) -> np.ndarray:
+    """Which rows' estimated similarity to row ``at`` is ``least`` or more."""
+    apart = planes ^ planes[at]
+    unequal = np.bitwise_count(apart[:, :4] | apart[:, 4:]).sum(axis=1)
+    return (1 - unequal / MINIMA - 0.25) / 0.75 >= least
+
+
+def _link_block(rows: pa.Table, size: int, percent: int) -> pa.Table:
+    """Confirmed links that connect the alike texts of one block, or of two
+    blocks with each other: none between texts already connected."""
+    nodes, blocks = rows.column("node").to_pylist(), rows.column("block").to_numpy()
+    texts = rows.column("text").to_pylist()
+    planes = np.array(rows.column("sketch").to_pylist(), dtype=np.int64).view(np.uint64)
+    crossing = len(np.unique(blocks)) > 1
+    group, sets, links = np.arange(len(nodes)), {}, []
+    for i in range(len(nodes)):
+        open_to = _likely(planes, i, percent / 100 - MARGIN) & (group != group[i])
+        open_to[: i + 1] = False
+        if crossing:
+            open_to &= blocks != blocks[i]
+        for j in np.flatnonzero(open_to).tolist():
+            if group[i] == group[j]:
+                continue
+            for k in (i, j):
+                if k not in sets:
+                    sets[k] = _shingle_text(texts[k], size)
+            both = len(sets[i] & sets[j])
+            if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                links.append((nodes[i], nodes[j]))
+                group[group == group[j]] = group[i]
+    return pa.table({"a": pa.array([x[0] for x in links], pa.binary()), "b": pa.array([x[1] for x in links], pa.binary())})
+
+
+def _confirmed(clusters: DataFrame, table: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the texts of each cluster (``node, component``). A
+    cluster of more than a block's texts is compared block by block."""
+    counts = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    texts = table.join(clusters.select("node"), "node", "left_semi").groupBy("node").agg(
+        F.min("text").alias("text"), F.first("sketch").alias("sketch")
+    )
+    placed = clusters.join(counts, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    others = F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")
+    pairs = placed.join(texts, "node").select("component", "node", "text", "sketch", "block", others)
+    keys = ["component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    return pairs.groupBy(*keys).applyInArrow(lambda x: _link_block(x, size, percent), "a binary, b binary")
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -167,25 +189,24 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     buckets = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
     members = scratch_table(banded.join(buckets, "band"), "minhash-buckets")
 
+    near = _estimate("a_sketch", "b_sketch") >= percent / 100 - MARGIN
     ends = members.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
     ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in "ab":
         ends = ends.join(sketches.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
-    links = _confirmed(ends, filled, shingle_words, percent)
-    groups = connected_components(links)
+    loose = ends.where(near).select("a", "b").checkpoint()
+    clusters = connected_components(loose)
 
-    placed = members.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    placed = members.join(clusters, "node", "left")
+    placed = placed.select("band", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_rows = placed.join(mixed, "band", "left_semi").join(sketches, "node").checkpoint()
     left, right = (
-        open_rows.select("band", *(F.col(c).alias(f"{side}{end}") for c, end in
-                                   (("node", ""), ("component", "_component"), ("sketch", "_sketch"))))
-        for side in "ab"
+        open_rows.select("band", *(F.col(c).alias(side + end) for c, end in _OPEN)) for side in ("a", "b")
     )
-    near = _estimate("a_sketch", "b_sketch") >= percent / 100 - MARGIN
     rest = left.join(right, (left.band == right.band) & (F.col("a_component") < F.col("b_component")) & near)
-    rest = rest.drop("band").join(ends.select("a", "b"), ["a", "b"], "left_anti")
-    links = links.unionByName(_confirmed(rest, filled, shingle_words, percent))
+    clusters = connected_components(loose.unionByName(rest.select("a", "b")))
+    links = _confirmed(clusters, filled, shingle_words, percent)
 
     groups = connected_components(links)
     placed = classes.select("node", "lowest").join(groups, "node", "left")
