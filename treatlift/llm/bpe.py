@@ -37,19 +37,20 @@ _NOT_PLAIN = re.compile(r" \s|\0")
 _CUT = re.compile(r"(?<=\S)(?= )")
 
 
-def _words(text: str) -> list[str]:
+def cut_words(text: str) -> list[str]:
     """Cut ``text`` before spaces, where the split pattern always cuts too.
-    All but the first word are given without their space if that is safe;
-    else every word but the first starts with a NUL and keeps its spaces."""
+    Each word is a key that :func:`spell_word` turns into its text: in plain
+    texts all but the first just lack their space."""
     if not _NOT_PLAIN.search(text):
-        return text.split(" ")
-    first, *rest = _CUT.split(text)
-    return [first, *("\0" + x for x in rest)]
+        found = text.split(" ")
+    else:
+        found = [x if not k else "\0" + x for k, x in enumerate(_CUT.split(text))]
+    found[0] = "\0\0" + found[0]
+    return found
 
 
 def _number_words(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts as numbers of their distinct words. A text's first
-    word has no space before it; it is marked by two NULs."""
+    """Blocks of texts as numbers of their distinct words."""
     blocks = 0
 
     def block() -> pa.RecordBatch:
@@ -69,8 +70,7 @@ def _number_words(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
     size = 0
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-            found = _words(text.as_py() or "")
-            found[0] = "\0\0" + found[0]
+            found = cut_words(text.as_py() or "")
             ids.append(doc_id)
             counts.append(len(found))
             sequence.append(np.fromiter(map(numbers.__getitem__, found), np.uint32, len(found)))
@@ -83,7 +83,8 @@ def _number_words(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
         yield block()
 
 
-def _spelled(word: str) -> str:
+def spell_word(word: str) -> str:
+    """The text of a word that :func:`cut_words` made."""
     if word.startswith("\0\0"):
         return word[2:]
     return word[1:] if word.startswith("\0 ") else " " + word
@@ -97,7 +98,7 @@ def _encode_words(batches: Iterator[pa.RecordBatch], encoder: Callable[[], Calla
         encoded = []
         for word in batch.column("word").to_pylist():
             if word != last:
-                last, ids = word, np.array(encode(_spelled(word)), dtype="<u4").tobytes()
+                last, ids = word, np.array(encode(spell_word(word)), dtype="<u4").tobytes()
             encoded.append(ids)
         blocks = batch.column("block").to_numpy()
         numbers = batch.column("number").to_numpy().astype(np.uint32)

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treatlift.session import require_checkpoint_dir
@@ -26,17 +26,24 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 
-def scratch_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the session's shared checkpoint folder
-    and return the written table: later steps read it instead of repeating
-    the work, also after an executor is lost. The files go when the session's
-    JVM ends."""
-    spark = df.sparkSession
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder name under the session's shared checkpoint folder. What is
+    written there goes when the session's JVM ends."""
     path = f"{require_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jpath)
-    return spark.read.schema(df.schema).parquet(path)
+    files = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(jpath.getParent())
+    files.deleteOnExit(jpath)
+    return path
+
+
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a scratch folder and return the written
+    table: later steps read it instead of repeating the work, also after an
+    executor is lost."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def utf8(column: str) -> Column:
