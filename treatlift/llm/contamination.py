@@ -26,7 +26,7 @@ from treatlift.llm.shared import scratch_table, utf8
 
 #: Items in one block, words in a passage and from one passage to the next.
 #: Longer items are searched by their first words.
-ITEMS, WIDTH, STEP = 2000, 96, 48
+ITEMS, WIDTH, STEP = 500, 96, 48
 #: Dimensions of the latent space, and those computed on top for accuracy.
 RANK, MORE, POWERS = 128, 16, 2
 #: Words in over this share of texts carry no weight; a passage needs so many
@@ -151,6 +151,10 @@ def _matches(batches: Iterator[pa.RecordBatch], items: Items, weights: np.ndarra
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
     queries = unit(_project([np.array(x, dtype=np.int32) for x in items.words], weights, basis))
+    counts = np.zeros((len(weights), len(items.words)), dtype=np.int16)
+    for k, own in enumerate(items.words):
+        np.add.at(counts[:, k], own, 1)
+    least = SHARE_WITH_ANSWER * counts.sum(axis=0)
     for batch in batches:
         out = []
         for at in range(0, batch.num_rows, 4096):
@@ -158,7 +162,9 @@ def _matches(batches: Iterator[pa.RecordBatch], items: Items, weights: np.ndarra
             passages = [x.values.to_numpy() for x in part.column("words")]
             cosines = unit(_project(passages, weights, basis)) @ queries.T
             doc_ids = part.column("doc_id").to_pylist()
-            for row, item in np.argwhere(cosines >= COSINE).tolist():
+            # No more of an item's words can be in order than are there at all.
+            shared = np.array([counts[np.unique(x)].sum(axis=0) for x in passages])
+            for row, item in np.argwhere((cosines >= COSINE) & (shared >= least)).tolist():
                 own, passage = items.words[item], passages[row].tolist()
                 share = common_subsequence(own, passage) / len(own)
                 if share < SHARE_WITH_ANSWER:
