@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,11 +85,22 @@ def _phrases(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         )
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts, which are shuffled once."""
+    for batch in batches:
+        packed = pa.array([zstandard.compress(x.as_py(), 3) for x in batch.column("text")], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", packed)
+
+
+def _unpacked(column: pa.Array) -> pa.Array:
+    return pa.array([zstandard.decompress(x.as_py()) for x in column], pa.binary())
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Hashes of the suffixes' first ``length`` bytes, for the phrases that
     are listed with each text."""
-    for part in slices(batches, "text", 1 << 20):
-        data, offsets = buffers(part.column("text"))
+    for part in slices(batches, "text", 1 << 19):
+        data, offsets = buffers(_unpacked(part.column("text")))
         spans = part.column("phrases").to_pylist()
         counts = np.array([p["n"] for own in spans for p in own])
         first = np.array([offsets[row] + p["start"] for row, own in enumerate(spans) for p in own])
@@ -108,7 +120,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, names: list[str]) -> It
     """The bytes of each text that no repeated run covers."""
     for part in slices(batches, "text"):
         sizes, removed, spans, kept = [], [], [], []
-        for text, runs in zip(part.column("text"), part.column("runs").to_pylist(), strict=True):
+        for text, runs in zip(_unpacked(part.column("text")), part.column("runs").to_pylist(), strict=True):
             data = np.frombuffer(text.as_py(), np.uint8)
             depth = np.zeros(len(data) + 1, dtype=np.int32)
             for run in runs or ():
@@ -139,12 +151,12 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     taken = {"text", "text_key", "runs", "n_bytes", "n_removed", "n_spans", "kept"}
     others = [name for name in docs.columns if name.lower() not in taken]
     keyed = docs.select(*(F.col(f"`{x}`") for x in others), utf8("text")).withColumn("text_key", F.xxhash64("doc_id", "text"))
-    texts = keyed.select("text_key", "text")
-    phrases = scratch_table(texts.mapInArrow(lambda x: _phrases(x, length), _PHRASES), "phrases")
+    phrases = scratch_table(keyed.select("text_key", "text").mapInArrow(lambda x: _phrases(x, length), _PHRASES), "phrases")
 
     tails = phrases.groupBy("tail").agg(F.count("*").alias("k"), F.min("entry").alias("x"), F.max("entry").alias("y"))
     tails = tails.where("k > 1").select("tail", (F.col("x") != F.col("y")).alias("mixed"))
-    entries = phrases.join(tails, "tail").groupBy("entry", "mixed").agg(
+    phrases = scratch_table(phrases.join(tails, "tail").drop("tail"), "phrases-met-again")
+    entries = phrases.groupBy("entry", "mixed").agg(
         F.count("*").alias("k"), F.min(F.struct("text_key", "start", "n")).alias("first")
     )
     entries = scratch_table(entries, "dictionary")
@@ -152,14 +164,18 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     runs = phrases.join(repeated, "entry").select("text_key", "start", "n")
 
     open_entries = entries.where("mixed").groupBy("first.text_key").agg(F.collect_list("first").alias("phrases"))
-    listed = texts.join(open_entries, "text_key").dropDuplicates(["text_key"])
-    suffixes = scratch_table(listed.mapInArrow(lambda x: _suffixes(x, length), _SUFFIXES), "suffixes")
+    own = {"text": "binary", "text_key": "bigint"}
+    kinds = ", ".join(f"`{name}` {own.get(name, kind)}" for name, kind in keyed.dtypes)
+    packed = keyed.mapInArrow(_pack, kinds)
+    # Both joins with the texts take all their columns, so one shuffle serves both.
+    listed = packed.join(open_entries, "text_key").dropDuplicates(["text_key"])
+    suffixes = listed.mapInArrow(lambda x: _suffixes(x, length), _SUFFIXES)
     met = suffixes.groupBy("suffix").agg(F.count("*").alias("k")).where("k > 1").select("suffix")
     single = suffixes.join(met, "suffix").select("text_key", F.col("at").alias("start"), F.lit(1).alias("n"))
 
     spans = runs.unionByName(single).groupBy("text_key").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes if name in others)
-    return keyed.join(spans, "text_key", "left").mapInArrow(lambda x: _cut(x, length, others), f"{kinds}, {_KEPT}")
+    return packed.join(spans, "text_key", "left").mapInArrow(lambda x: _cut(x, length, others), f"{kinds}, {_KEPT}")
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
