@@ -18,9 +18,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from treatlift.functions.stats import chi2_upper_tail, normal_two_sided_p
 from treatlift.operators.design import Design
 
 Z_975 = 1.959964
+LEAST_EIGENVALUE = 1e-9
 
 
 class RankDeficientDesign(ValueError):
@@ -104,6 +107,15 @@ class LogitFit:
         return len(self.model.names)
 
 
+def _require_full_rank(data: DataFrame) -> None:
+    """Raise unless the features and the intercept are linearly independent:
+    no feature may be constant, and their correlations (one distributed
+    aggregate) must form a regular matrix."""
+    correlations = Correlation.corr(data, "features").first()[0].toArray()
+    if np.isnan(correlations).any() or np.linalg.eigvalsh(correlations)[0] < LEAST_EIGENVALUE:
+        raise RankDeficientDesign("design is not of full column rank")
+
+
 def fit_logit(rows: DataFrame, design: Design, t: str = "treatment_exposed", y: str = "conversion",
               max_iter: int = 100, tol: float = 1e-10) -> LogitFit:
     """Unpenalised logit of ``y`` on const, ``t`` and the design, with
@@ -113,6 +125,7 @@ def fit_logit(rows: DataFrame, design: Design, t: str = "treatment_exposed", y:
     data = VectorAssembler(inputCols=names, outputCol="features").transform(
         encoded.withColumn(t, F.col(t).cast("double"))
     ).select("features", F.col(y).cast("double").alias("label"))
+    _require_full_rank(data)
     glr = GeneralizedLinearRegression(
         family="binomial", link="logit", fitIntercept=True, regParam=0.0, maxIter=max_iter, tol=tol,
         featuresCol="features", labelCol="label",

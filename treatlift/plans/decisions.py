@@ -76,16 +76,21 @@ def exclusions_by_segment_channel(spark: SparkSession, data_dir: str) -> DataFra
     return targeting.exclusions(scored(spark, data_dir))
 
 
+def _scored_with_quantile(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:
+    """Scored rows and the upper quartile of their channel-device score."""
+    rows = current_once(spark, data_dir)
+    q75 = cells.score_quantile(cells.cell_effects(rows, cells.UPLIFT_CELL), targeting.TARGET_QUANTILE)
+    return cells.scored_by_cells(rows), q75
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = scored(spark, data_dir)
-    q75 = targeting.upper_quantile(rows, "u_score")
+    rows, q75 = _scored_with_quantile(spark, data_dir)
     return targeting.decide(rows, "u_score", q75)
 
 
 def target_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most profitable rows above the upper quartile of uplift."""
-    rows = scored(spark, data_dir)
-    q75 = targeting.upper_quantile(rows, "u_score")
+    rows, q75 = _scored_with_quantile(spark, data_dir)
     return targeting.target_candidates(rows, "u_score", q75)
 
 

@@ -20,6 +20,7 @@ from treatlift.operators.ranking import quantile_values
 from treatlift.plans.reports import PROFILE_DIMS, current, current_once
 from treatlift.session import table_location
 from treatlift.sources.tables import read_table
+from treatlift.sources.versions import read_latest, write_next
 
 MODEL_COLUMNS = (
     "exposure_id", "user_id", "treatment_exposed", "conversion", *NUMERIC_INPUTS, *CATEGORICAL_INPUTS,
@@ -45,6 +46,11 @@ def _propensity(rows: DataFrame):
     return models.score(rows, model, design, "propensity_score")
 
 
+def propensity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models' rows with ``propensity_score``."""
+    return _propensity(model_rows(spark, data_dir))
+
+
 def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _propensity(model_rows(spark, data_dir)).select("exposure_id", "propensity_score")
 
@@ -140,10 +146,16 @@ def learner_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_all(rows: DataFrame) -> DataFrame:
+def conversion_revenue(spark: SparkSession, data_dir: str) -> float | None:
+    """Mean revenue of a conversion over all current exposures, those without
+    the models' numeric inputs included."""
+    return cells.revenue_per_conversion(current(spark, data_dir))
+
+
+def score_all(rows: DataFrame, revenue: float | None) -> DataFrame:
     """Every model's output for every fitted row, valued at
-    ``uplift_score * R - spend_usd`` with ``uplift_score`` the T-learner
-    effect and R the mean revenue of a conversion."""
+    ``uplift_score * revenue - spend_usd`` with ``uplift_score`` the T-learner
+    effect."""
     design = fit_design(rows)
     prop = models.fit_propensity(rows, design)
     logit = models.fit_logit(rows, design)
@@ -153,7 +165,7 @@ def score_all(rows: DataFrame) -> DataFrame:
     out = models.counterfactuals(out, logit, design)
     out = learners.with_t_effect(learners.with_s_effect(out, s_model, design), t_models, design)
     out = out.withColumn("uplift_score", F.col("t_learner_effect"))
-    return cells.with_expected_profit(out, "uplift_score", cells.revenue_per_conversion(rows))
+    return cells.with_expected_profit(out, "uplift_score", revenue)
 
 
 SCORED_COLUMNS = (
@@ -164,10 +176,14 @@ SCORED_COLUMNS = (
 
 def uplift_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end scoring; the scored table is written once and read back."""
-    scored = score_all(model_rows(spark, data_dir)).select(*SCORED_COLUMNS)
-    path = table_location(spark, "scored_exposures", data_dir)
-    scored.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    scored = score_all(model_rows(spark, data_dir), conversion_revenue(spark, data_dir)).select(*SCORED_COLUMNS)
+    return write_next(scored, table_location(spark, "scored_exposures", data_dir))
+
+
+def scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest scored table, from a new scoring run if there is none."""
+    found = read_latest(spark, table_location(spark, "scored_exposures", data_dir))
+    return uplift_scoring_run(spark, data_dir) if found is None else found
 
 
 def normalised_prospects(prospects: DataFrame) -> DataFrame:
@@ -208,11 +224,9 @@ def prospect_uplift_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     allp = scored.unionByName(missing)
     costs = _unit_costs(spark, data_dir)
-    r = cells.revenue_per_conversion(rows).select(F.col("revenue_per_conversion").alias("_r"))
-    valued = (
-        allp.join(costs, allp["campaign_id"] == costs["_campaign"], "left")
-        .crossJoin(F.broadcast(r))
-        .select("prospect_id", "uplift_score", (F.col("uplift_score") * F.col("_r") - F.col("_unit_cost")).alias("expected_profit"))
+    revenue = F.lit(conversion_revenue(spark, data_dir)).cast("double")
+    valued = allp.join(costs, allp["campaign_id"] == costs["_campaign"], "left").select(
+        "prospect_id", "uplift_score", (F.col("uplift_score") * revenue - F.col("_unit_cost")).alias("expected_profit")
     )
     path = table_location(spark, "prospect_scores", data_dir)
     valued.write.mode("overwrite").parquet(path)
@@ -227,8 +241,7 @@ def prospect_cell_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     pros = normalised_prospects(read_table(spark, data_dir, "prospects")).select("prospect_id", "campaign_id", "channel", "device")
     scored = cells.with_cell_score(pros, u_cells, cells.UPLIFT_CELL, "u_score")
     costs = _unit_costs(spark, data_dir)
-    r = cells.revenue_per_conversion(ce).select(F.col("revenue_per_conversion").alias("_r"))
-    profit = F.col("u_score") * F.col("_r") - F.col("_unit_cost")
+    profit = F.col("u_score") * F.lit(cells.revenue_per_conversion(ce)).cast("double") - F.col("_unit_cost")
     decision = (
         F.when(F.col("u_score") < targeting.EXCLUDE_BELOW, F.lit("exclude"))
         .when(F.col("expected_profit") > 0, F.lit("target"))
@@ -236,7 +249,6 @@ def prospect_cell_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = (
         scored.join(costs, scored["campaign_id"] == costs["_campaign"], "left")
-        .crossJoin(F.broadcast(r))
         .select("prospect_id", "u_score", profit.alias("expected_profit"))
         .withColumn("decision", decision)
     )
@@ -263,7 +275,7 @@ def _learned(spark: SparkSession, data_dir: str) -> DataFrame:
     design = fit_design(rows)
     scored = learners.with_t_effect(rows, learners.t_learner_models(rows, design), design)
     scored = scored.withColumn("uplift_score", F.col("t_learner_effect"))
-    return cells.with_expected_profit(scored, "uplift_score", cells.revenue_per_conversion(rows)).checkpoint(eager=True)
+    return cells.with_expected_profit(scored, "uplift_score", conversion_revenue(spark, data_dir)).checkpoint(eager=True)
 
 
 def learned_decision_labels(spark: SparkSession, data_dir: str) -> DataFrame:

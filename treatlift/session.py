@@ -42,6 +42,8 @@ def table_location(spark: SparkSession, name: str, source: str | None = None) ->
     that incremental tables never mix inputs."""
     root = warehouse_dir(spark)
     if source:
-        tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+        local = "://" not in source and not source.startswith("file:")
+        place = os.path.abspath(source) if local else source.rstrip("/")
+        tag = hashlib.sha1(place.encode()).hexdigest()[:10]
         root = os.path.join(root, f"{os.path.basename(os.path.normpath(source))}-{tag}")
     return os.path.join(root, name)

@@ -132,19 +132,17 @@ def daily_counts(first: DataFrame) -> DataFrame:
 
 def close_days(spark: SparkSession, first_path: str, out_path: str, watermark_micros: int | None) -> None:
     """Write the row of every day whose window closed before the watermark
-    (all days when it is None) and that has not been written yet."""
-    if not _hadoop_exists(spark, first_path):
+    and that has not been written yet."""
+    if watermark_micros is None or not _hadoop_exists(spark, first_path):
         return
     first = spark.read.parquet(first_path)
     written = set()
     if _hadoop_exists(spark, out_path):
         written = {r[0] for r in spark.read.parquet(out_path).select("event_date").distinct().collect()}
-    open_days = first.select("event_date").distinct()
-    if watermark_micros is not None:
-        close_at = F.unix_date(F.col("event_date")).cast("long") * F.lit(DAY_MICROS) + F.lit(
-            DAY_MICROS + CLOSE_AFTER_HOURS * 3_600_000_000
-        )
-        open_days = open_days.filter(close_at < F.lit(watermark_micros))
+    close_at = F.unix_date(F.col("event_date")).cast("long") * F.lit(DAY_MICROS) + F.lit(
+        DAY_MICROS + CLOSE_AFTER_HOURS * 3_600_000_000
+    )
+    open_days = first.select("event_date").distinct().filter(close_at < F.lit(watermark_micros))
     days = [d for d in (r[0] for r in open_days.collect()) if d not in written]
     if not days:
         return
@@ -179,12 +177,9 @@ def start_daily_counts(stream: DataFrame, first_path: str, out_path: str, checkp
     return w.start()
 
 
-def final_daily_counts(spark: SparkSession, first_path: str, out_path: str) -> DataFrame:
-    """The daily rows after all input: days still open at the end of the
-    input are closed, and late drops that arrived after a day closed are
-    added from the kept first records."""
-    close_days(spark, first_path, out_path, None)
-    closed = spark.read.parquet(out_path).select("event_date", "treatment_exposed", "n_rows", "conversions")
-    late = daily_counts(spark.read.parquet(first_path)).select("event_date", "treatment_exposed", "n_dropped_late")
-    return closed.join(late, ["event_date", "treatment_exposed"], "left").orderBy("event_date", "treatment_exposed")
-
+def final_daily_counts(spark: SparkSession, first_path: str) -> DataFrame:
+    """The daily rows of all input so far, from the kept first records: those
+    of closed days as they were written, those of days that are still open as
+    they stand, and late drops also for an arm whose day closed without it.
+    Nothing is closed by reading, so a later run goes on counting."""
+    return daily_counts(spark.read.parquet(first_path)).orderBy("event_date", "treatment_exposed")

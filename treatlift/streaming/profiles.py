@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from treatlift.operators.profiles import USER_COLUMNS, apply_changes
-from treatlift.streaming.exposures import _hadoop_exists
 from treatlift.sources.tables import PROFILE_UPDATES
+from treatlift.sources.versions import read_latest, write_next
 
 
 def change_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -42,17 +42,15 @@ def start_profile_merge(stream: DataFrame, snapshot: DataFrame, log_path: str, t
         history = log.join(touched, "user_id", "left_semi")
         base = snapshot.join(touched, "user_id", "left_semi")
         redone = apply_changes(base, history)
-        if _hadoop_exists(spark, target_path):
-            # Users already merged keep their row unless this batch touches them.
-            kept = spark.read.parquet(target_path).join(touched, "user_id", "left_anti")
-        else:
-            kept = None
+        merged = read_latest(spark, target_path)
+        # Users already merged keep their row unless this batch touches them.
+        kept = None if merged is None else merged.join(touched, "user_id", "left_anti")
         if kept is None:
             untouched = apply_changes(snapshot.join(touched, "user_id", "left_anti"), log.limit(0))
             result = untouched.unionByName(redone)
         else:
             result = kept.select(*USER_COLUMNS).unionByName(redone)
-        result.checkpoint(eager=True).write.mode("overwrite").parquet(target_path)
+        write_next(result, target_path)
 
     w = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
