@@ -75,7 +75,7 @@ def _phrases(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         keys = part.column("text_key").to_numpy()[row[first]]
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(tail.view(np.int64)),
+                pa.array((tail >> np.uint64(24)).view(np.int64)),  # a filter; fewer bits to shuffle do
                 pa.array(entry.view(np.int64)),
                 pa.array(keys),
                 pa.array((begin - offsets[row[first]]).astype(np.int32)),
@@ -153,17 +153,17 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     keyed = docs.select(*(F.col(f"`{x}`") for x in others), utf8("text")).withColumn("text_key", F.xxhash64("doc_id", "text"))
     phrases = scratch_table(keyed.select("text_key", "text").mapInArrow(lambda x: _phrases(x, length), _PHRASES), "phrases")
 
-    tails = phrases.groupBy("tail").agg(F.count("*").alias("k"), F.min("entry").alias("x"), F.max("entry").alias("y"))
-    tails = tails.where("k > 1").select("tail", (F.col("x") != F.col("y")).alias("mixed"))
-    phrases = scratch_table(phrases.join(tails, "tail").drop("tail"), "phrases-met-again")
-    entries = phrases.groupBy("entry", "mixed").agg(
+    tails = phrases.groupBy("tail").agg(F.count("*").alias("k")).where("k > 1").select("tail")
+    phrases = scratch_table(phrases.join(tails, "tail"), "phrases-met-again")
+    entries = phrases.groupBy("tail", "entry").agg(
         F.count("*").alias("k"), F.min(F.struct("text_key", "start", "n")).alias("first")
     )
     entries = scratch_table(entries, "dictionary")
     repeated = entries.where("k > 1").select("entry")
     runs = phrases.join(repeated, "entry").select("text_key", "start", "n")
 
-    open_entries = entries.where("mixed").groupBy("first.text_key").agg(F.collect_list("first").alias("phrases"))
+    mixed = entries.groupBy("tail").agg(F.count("*").alias("entries")).where("entries > 1").select("tail")
+    open_entries = entries.join(mixed, "tail").groupBy("first.text_key").agg(F.collect_list("first").alias("phrases"))
     own = {"text": "binary", "text_key": "bigint"}
     kinds = ", ".join(f"`{name}` {own.get(name, kind)}" for name, kind in keyed.dtypes)
     packed = keyed.mapInArrow(_pack, kinds)
