@@ -51,7 +51,7 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in slices whose ``column`` (binary,
     no nulls) holds at most ``limit`` bytes; a longer value comes alone."""
     for batch in batches:
