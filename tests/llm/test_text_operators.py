@@ -163,7 +163,7 @@ def test_language_model_counts_and_prefers_likely_words(spark, vocabulary):
 
 def test_probabilities_after_a_context_sum_to_one(spark):
     rows = [((ord("t") << 8) | byte, 10 if byte == 104 else 0, 1) for byte in range(256)]
-    scores = language_model.gram_scores(spark.createDataFrame(rows, "gram long, n long, words long")).collect()
+    scores = language_model.gram_scores(spark.createDataFrame(rows, "gram long, n long, m long")).collect()
     assert sum(10**row.score for row in scores) == pytest.approx(1)
     assert max(scores, key=lambda x: x.score).gram & 255 == 104
 

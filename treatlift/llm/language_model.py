@@ -1,16 +1,16 @@
 """Code length of texts under a context-tree weighting model.
 
-Texts are words (A-Z lower-cased) and an end. A word is coded byte by byte and
-ends with a space; the end of a text is a byte of its own. Each byte is eight
-binary decisions, and each decision is predicted from the bytes before it in
-the word, at all depths from none to five at once: every context keeps a
-Krichevsky-Trofimov estimate, and the weights of the depths follow from how
-well each would have coded the training text.
-
-A word costs the same wherever it stands, so training and scoring both work on
-the table of distinct words and its counts. Texts meet that table twice, once
-to be counted and once to be scored. The common words go to every task by
-broadcast, bounded in number; the others are joined.
+A text is coded as its words (A-Z lower-cased) with a space between them and a
+line break at its end. Each byte is eight binary decisions, and each decision is
+predicted from the bytes before it, at all depths from none to five at once:
+every context keeps a Krichevsky-Trofimov estimate, and the weights of the
+depths follow from how well each would have coded the training text.
+
+A byte costs the same wherever it follows the same bytes, so the model works on
+the table of distinct grams (a byte with its context) and their counts. Texts
+meet that table twice, once to be counted and once to be scored. The common
+grams go to every task by broadcast, bounded in number; the others are joined.
+Single words, to which the model is compared, are treated in the same way.
 """
 
 from __future__ import annotations
@@ -24,16 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treatlift.llm.shared import scratch_table, utf8
+from treatlift.llm.shared import scratch_table, slices, utf8
 
 #: Bytes of context at most; 6 is the most that a 64-bit key has room for.
 DEPTH = 5
-#: Words that are looked up without a shuffle, at most.
-COMMON = 100_000
-#: Distinct words counted in one task before they are passed on.
-PENDING = 400_000
-#: Byte-and-context pairs that are looked up without a shuffle, at most.
-COMMON_GRAMS = 1_000_000
+#: Words and grams that are looked up without a shuffle, at most.
+COMMON_WORDS, COMMON_GRAMS = 100_000, 2_000_000
+#: Distinct words and grams counted in one task before they are passed on.
+PENDING_WORDS, PENDING_GRAMS = 400_000, 3_000_000
 
 END = b"\n"
 
@@ -54,36 +52,53 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = counts[not held_out]
             found.update(text.as_py().lower().split())
             found[END] += 1
-            if len(counts[True]) + len(counts[False]) > PENDING:
+            if len(counts[True]) + len(counts[False]) > PENDING_WORDS:
                 yield from flush()
     yield from flush()
 
 
-def _word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the words with the bytes before it, as one number whose
-    lowest byte is the coded one, and how many each word has. A word ends with
-    a space, and there are only spaces before it."""
-    ended = [word if word == END else word + b" " for word in words]
-    data = np.frombuffer(b"".join(ended), np.uint8).astype(np.int64)
-    sizes = np.array([len(x) for x in ended], dtype=np.int64)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+def _text_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the texts, given as words, with the bytes before it, as one
+    number whose lowest byte is the coded one; and how many each text has.
+    Before a text there are only line breaks."""
+    coded = [b" ".join(words) + END for words in texts]
+    data = np.frombuffer(b"".join(coded), np.uint8).astype(np.int64)
+    sizes = np.array([len(x) for x in coded], dtype=np.int64)
+    begins = np.cumsum(sizes) - sizes
     grams = data.copy()
     for back in range(1, DEPTH + 1):
-        before = np.full(len(data), 32, dtype=np.int64)
+        before = np.full(len(data), END[0], dtype=np.int64)
         before[back:] = data[:-back]
-        before[place < back] = 32
+        for place in range(back):
+            before[(begins + place)[sizes > place]] = END[0]
         grams |= before << (8 * back)
     return grams, sizes
 
 
+def _summed(grams: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct grams in order, with the sums of their counts."""
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    first = np.flatnonzero(np.diff(grams, prepend=-1))
+    return grams[first], *(np.add.reduceat(x[order], first) for x in counts)
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of grams in the training texts, and their number of
-    distinct words."""
-    for batch in batches:
-        grams, sizes = _word_grams(batch.column("word").to_pylist())
-        found, at, words = np.unique(grams, return_inverse=True, return_counts=True)
-        n = np.bincount(at, np.repeat(batch.column("n").to_numpy(), sizes), len(found)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(words)], ["gram", "n", "words"])
+    """Partial counts of grams: in training texts ``n``, in all ``m``."""
+    pending: list[tuple[np.ndarray, ...]] = []
+    for part in slices(batches, "text"):
+        grams, sizes = _text_grams([x.as_py().lower().split() for x in part.column("text")])
+        grams = np.sort(grams << 1 | np.repeat(np.array(part.column("held_out").to_pylist(), dtype=np.int64), sizes))
+        first = np.flatnonzero(np.diff(grams, prepend=-1))
+        m = np.diff(first, append=len(grams))
+        pending.append((grams[first] >> 1, np.where(grams[first] & 1, 0, m), m))
+        if sum(len(x[0]) for x in pending) > PENDING_GRAMS:
+            pending = [_summed(*map(np.concatenate, zip(*pending, strict=True)))]
+            if len(pending[0][0]) > PENDING_GRAMS // 2:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in pending.pop()], ["gram", "n", "m"])
+    if pending:
+        found = _summed(*map(np.concatenate, zip(*pending, strict=True)))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["gram", "n", "m"])
 
 
 def _log_gamma(x: Column) -> Column:
@@ -108,7 +123,7 @@ def _bits(grams: DataFrame) -> DataFrame:
 
 
 def gram_scores(grams: DataFrame) -> DataFrame:
-    """``gram, words, score``: the log10 probability of each gram's byte after
+    """``gram, m, score``: the log10 probability of each gram's byte after
     its context, by context-tree weighting on the counts ``n``."""
     estimate = _log_gamma(F.col("n0") + 0.5) + _log_gamma(F.col("n1") + 0.5) - _log_gamma(F.col("n0") + F.col("n1") + 1)
     estimate = estimate - math.log(math.pi)
@@ -143,61 +158,44 @@ def gram_scores(grams: DataFrame) -> DataFrame:
         )
     decided = _bits(grams).join(placed.select("key", "p"), "key")
     score = F.sum(F.log10(F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p"))))
-    return decided.groupBy("gram", "words").agg(score.alias("score"))
-
-
-def _sorted_scores(rows: pa.Table, key: str) -> tuple[np.ndarray, np.ndarray]:
-    keys = rows.column(key).to_numpy()
-    order = np.argsort(keys)
-    return keys[order], rows.column("score").to_numpy()[order]
-
-
-def _score_words(vocabulary: DataFrame, scores: DataFrame) -> DataFrame:
-    """``vocabulary`` with each word's ``score``, the sum over its grams.
-    The grams of most words are looked up in a broadcast table of bounded
-    size, and what it lacks is joined."""
-    top = scores.orderBy(F.desc("words"), "gram").limit(COMMON_GRAMS).toArrow()
-    common = vocabulary.sparkSession.sparkContext.broadcast(_sorted_scores(top, "gram"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = common.value
-        for batch in batches:
-            grams, sizes = _word_grams(batch.column("word").to_pylist())
-            at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-            known = keys[at] == grams
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            sums = np.bincount(row, np.where(known, values[at], 0), len(sizes))
-            ends = np.cumsum([0, *np.bincount(row[~known], minlength=len(sizes))]).astype(np.int32)
-            others = pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[~known]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sums), others], [*batch.schema.names, "part", "others"])
-
-    kinds = "word binary, n long, m long, part double, others array<long>"
-    partial = scratch_table(vocabulary.mapInArrow(score, kinds), "scored-words")
-    rest = partial.where("size(others) > 0").select("word", F.explode("others").alias("gram"))
-    rest = rest.join(scores.select("gram", "score"), "gram").groupBy("word").agg(F.sum("score").alias("more"))
-    whole = partial.join(rest, "word", "left")
-    return whole.select("word", "n", "m", (F.col("part") + F.coalesce("more", F.lit(0.0))).alias("score"))
-
-
-def _score_texts(batches: Iterator[pa.RecordBatch], common: dict[bytes, tuple[bool, float, float]]) -> Iterator[pa.RecordBatch]:
-    """Sums over the common words of each text, and its other words."""
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    for batch in batches:
-        for at in range(0, batch.num_rows, 512):
-            part = batch.slice(at, 512)
-            sums, others = [], []
-            for text in part.column("text"):
-                words = [*text.as_py().lower().split(), END]
-                found = list(map(common.get, words))
-                others.append([word for word, x in zip(words, found, strict=True) if x is None])
-                table = np.array([x for x in found if x is not None]).reshape(-1, 3)
-                sums.append([len(words), *(math.fsum(table[:, k]) for k in range(3))])
-            totals = np.array(sums)
-            arrays = [pa.array(totals[:, k].astype(np.int64) if k < 2 else totals[:, k]) for k in range(4)]
-            own = [part.column("doc_id"), part.column("held_out")]
-            yield pa.RecordBatch.from_arrays(
-                [*own, *arrays, pa.array(others, pa.list_(pa.binary()))], ["doc_id", "held_out", *names, "others"]
-            )
+    return decided.groupBy("gram", "m").agg(score.alias("score"))
+
+
+def _score_texts(
+    batches: Iterator[pa.RecordBatch], words: dict[bytes, tuple[bool, float]], grams: tuple[np.ndarray, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Sums over the common words and grams of each text, and its others."""
+    keys, values = grams
+    for part in slices(batches, "text"):
+        texts = [x.as_py().lower().split() for x in part.column("text")]
+        sums, other_words = [], []
+        for own in texts:
+            found = [words.get(word) for word in (*own, END)]
+            other_words.append([word for word, x in zip((*own, END), found, strict=True) if x is None])
+            known = [x for x in found if x is not None]
+            sums.append((len(own) + 1, sum(x[0] for x in known), math.fsum(x[1] for x in known)))
+        met, sizes = _text_grams(texts)
+        distinct, at = np.unique(met, return_inverse=True)
+        place = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
+        common = keys[place] == distinct
+        score = np.where(common, values[place], 0)[at]
+        rare = ~common[at]
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        ends = np.cumsum([0, *np.bincount(row[rare], minlength=len(sizes))]).astype(np.int32)
+        n_tokens, n_known, base = zip(*sums, strict=True)
+        arrays = [
+            part.column("doc_id"), part.column("held_out"), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()),
+            pa.array(base, pa.float64()), pa.array(np.bincount(row, score, len(sizes))),
+            pa.array(other_words, pa.list_(pa.binary())), pa.ListArray.from_arrays(pa.array(ends), pa.array(met[rare])),
+        ]
+        names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "words", "grams"]
+        yield pa.RecordBatch.from_arrays(arrays, names)
+
+
+def _added(partial: DataFrame, column: str, table: DataFrame, key: str, *sums: Column) -> DataFrame:
+    """Sums over ``table`` for what each text has in the list ``column``."""
+    items = partial.select("row", F.explode(column).alias(key)).groupBy("row", key).agg(F.count("*").alias("k"))
+    return items.join(table, key).groupBy("row").agg(*sums)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -210,39 +208,33 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     (log10 probability by the model). A null text is empty and is an end
     alone. Without training texts every decision has an even chance."""
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), utf8("text"))
-    counted = source.mapInArrow(_count_words, "word binary, n long, m long")
-    vocabulary = scratch_table(counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("m").alias("m")), "vocabulary")
-    grams = vocabulary.mapInArrow(_count_grams, "gram long, n long, words long")
-    grams = scratch_table(grams.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("words").alias("words")), "grams")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    spark = docs.sparkSession
+    counts = (F.sum("n").alias("n"), F.sum("m").alias("m"))
+    words = scratch_table(source.mapInArrow(_count_words, "word binary, n long, m long").groupBy("word").agg(*counts), "vocabulary")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     base = F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))
-    if vocabulary.isEmpty():
-        scored = vocabulary.withColumn("score", F.lit(0.0))
-    else:
-        scored = _score_words(vocabulary, scratch_table(gram_scores(grams), "gram-scores"))
-    # The whole word is the longest context of all: its own count, with the
-    # bytes' probability in place of what training texts haven't shown.
-    seen = (F.col("n") + distinct * F.pow(F.lit(10.0), F.col("score"))) / F.lit(float(total + distinct or 1))
-    whole = F.when(F.col("n") > 0, F.log10(seen)).otherwise(
-        F.col("score") + (math.log10(distinct / (total + distinct)) if distinct else 0.0)
-    )
-    scored = scratch_table(scored.withColumn("base", base).withColumn("score", whole), "word-scores")
-
-    top = scored.orderBy(F.desc("m"), "word").limit(COMMON).toArrow().to_pylist()
-    common = docs.sparkSession.sparkContext.broadcast({x["word"]: (x["n"] > 0, x["base"], x["score"]) for x in top})
-    kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, others array<binary>"
-    partial = source.mapInArrow(lambda x: _score_texts(x, common.value), kinds)
+    words = words.select("word", "m", (F.col("n") > 0).alias("known"), base.alias("base"))
+    grams = scratch_table(source.mapInArrow(_count_grams, "gram long, n long, m long").groupBy("gram").agg(*counts), "grams")
+    scores = scratch_table(gram_scores(grams), "gram-scores")
+
+    top = words.orderBy(F.desc("m"), "word").limit(COMMON_WORDS).toArrow().to_pylist()
+    common_words = spark.sparkContext.broadcast({x["word"]: (x["known"], x["base"]) for x in top})
+    table = scores.orderBy(F.desc("m"), "gram").limit(COMMON_GRAMS).select("gram", "score").toArrow()
+    order = np.argsort(table.column("gram").to_numpy())
+    common_grams = spark.sparkContext.broadcast(tuple(table.column(name).to_numpy()[order] for name in ("gram", "score")))
+
+    kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, words array<binary>, grams array<long>"
+    partial = source.mapInArrow(lambda x: _score_texts(x, common_words.value, common_grams.value), kinds)
     partial = scratch_table(partial.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    rest = partial.select("row", F.explode("others").alias("word")).join(scored, "word").groupBy("row").agg(
-        F.count_if(F.col("n") > 0).alias("k"), F.sum("base").alias("b"), F.sum("score").alias("s")
-    )
-    whole = partial.join(rest, "row", "left")
-    added = {"n_known": "k", "base_score": "b", "score": "s"}
-    return whole.select(
+    k, nothing = F.col("k"), F.lit(0.0)
+    by_word = _added(partial, "words", words, "word", F.sum(k * F.col("known").cast("long")).alias("more_known"), F.sum(k * F.col("base")).alias("more_base"))
+    by_gram = _added(partial, "grams", scores.select("gram", F.col("score").alias("cost")), "gram", F.sum(k * F.col("cost")).alias("more_score"))
+    return partial.join(by_word, "row", "left").join(by_gram, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
-        (F.col("n_known") + F.coalesce("k", F.lit(0))).alias("n_known"),
+        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        *((F.col(name) + F.coalesce(more, F.lit(0.0))).alias(name) for name, more in list(added.items())[1:]),
+        (F.col("base_score") + F.coalesce("more_base", nothing)).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", nothing)).alias("score"),
     )
 
 
