@@ -162,18 +162,22 @@ def gram_scores(grams: DataFrame) -> DataFrame:
 
 
 def _score_texts(
-    batches: Iterator[pa.RecordBatch], words: dict[bytes, tuple[bool, float]], grams: tuple[np.ndarray, np.ndarray]
+    batches: Iterator[pa.RecordBatch], words: dict[bytes, float], unknown: float, grams: tuple[np.ndarray, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """Sums over the common words and grams of each text, and its others."""
+    """Sums over the common words and grams of each text, and its others. A
+    word that training texts lack costs ``unknown``, and no other does."""
     keys, values = grams
     for part in slices(batches, "text"):
         texts = [x.as_py().lower().split() for x in part.column("text")]
         sums, other_words = [], []
         for own in texts:
-            found = [words.get(word) for word in (*own, END)]
-            other_words.append([word for word, x in zip((*own, END), found, strict=True) if x is None])
-            known = [x for x in found if x is not None]
-            sums.append((len(own) + 1, sum(x[0] for x in known), math.fsum(x[1] for x in known)))
+            own = [*own, END]
+            found, others = list(map(words.get, own)), []
+            if None in found:
+                others = [word for word, x in zip(own, found, strict=True) if x is None]
+                found = [x for x in found if x is not None]
+            other_words.append(others)
+            sums.append((len(own), len(found) - found.count(unknown), math.fsum(found)))
         met, sizes = _text_grams(texts)
         distinct, at = np.unique(met, return_inverse=True)
         place = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
@@ -213,18 +217,19 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     words = scratch_table(source.mapInArrow(_count_words, "word binary, n long, m long").groupBy("word").agg(*counts), "vocabulary")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     base = F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))
+    unknown = -math.log10(total + distinct + 1)
     words = words.select("word", "m", (F.col("n") > 0).alias("known"), base.alias("base"))
     grams = scratch_table(source.mapInArrow(_count_grams, "gram long, n long, m long").groupBy("gram").agg(*counts), "grams")
     scores = scratch_table(gram_scores(grams), "gram-scores")
 
     top = words.orderBy(F.desc("m"), "word").limit(COMMON_WORDS).toArrow().to_pylist()
-    common_words = spark.sparkContext.broadcast({x["word"]: (x["known"], x["base"]) for x in top})
+    common_words = spark.sparkContext.broadcast({x["word"]: x["base"] if x["known"] else unknown for x in top})
     table = scores.orderBy(F.desc("m"), "gram").limit(COMMON_GRAMS).select("gram", "score").toArrow()
     order = np.argsort(table.column("gram").to_numpy())
     common_grams = spark.sparkContext.broadcast(tuple(table.column(name).to_numpy()[order] for name in ("gram", "score")))
 
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, words array<binary>, grams array<long>"
-    partial = source.mapInArrow(lambda x: _score_texts(x, common_words.value, common_grams.value), kinds)
+    partial = source.mapInArrow(lambda x: _score_texts(x, common_words.value, unknown, common_grams.value), kinds)
     partial = scratch_table(partial.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     k, nothing = F.col("k"), F.lit(0.0)
     by_word = _added(partial, "words", words, "word", F.sum(k * F.col("known").cast("long")).alias("more_known"), F.sum(k * F.col("base")).alias("more_base"))
