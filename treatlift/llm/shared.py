@@ -40,9 +40,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def scratch_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a scratch folder and return the written
     table: later steps read it instead of repeating the work, also after an
-    executor is lost."""
+    executor is lost. Spark deletes the shuffle files of finished jobs when the
+    JVM collects what refers to them, so that is asked for here."""
     path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
+    df.sparkSession._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
