@@ -127,18 +127,17 @@ def _likely(planes: np.ndarray, at: int, least: float) -> np.ndarray:
 
 
 def _link_block(rows: pa.Table, size: int, percent: int) -> pa.Table:
-    """Confirmed links that connect the alike texts of one block, or of two
-    blocks with each other: none between texts already connected."""
-    nodes, blocks = rows.column("node").to_pylist(), rows.column("block").to_numpy()
-    texts = rows.column("text").to_pylist()
+    """Confirmed links that connect the texts of one block, or if ``inside``
+    marks only some of them, those with the others: none between texts that
+    are of one ``group`` already or become so."""
+    nodes, texts = rows.column("node").to_pylist(), rows.column("text").to_pylist()
+    group = np.unique(np.array(rows.column("group").to_pylist(), dtype=object), return_inverse=True)[1]
+    inside = np.array(rows.column("inside").to_pylist(), dtype=bool)
     planes = np.array(rows.column("sketch").to_pylist(), dtype=np.int64).view(np.uint64)
-    crossing = len(np.unique(blocks)) > 1
-    group, sets, links = np.arange(len(nodes)), {}, []
-    for i in range(len(nodes)):
+    sets, links = {}, []
+    for i in np.flatnonzero(inside).tolist():
         open_to = _likely(planes, i, percent / 100 - MARGIN) & (group != group[i])
-        open_to[: i + 1] = False
-        if crossing:
-            open_to &= blocks != blocks[i]
+        open_to &= np.arange(len(nodes)) > i if inside.all() else ~inside
         for j in np.flatnonzero(open_to).tolist():
             if group[i] == group[j]:
                 continue
@@ -152,18 +151,56 @@ def _link_block(rows: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([x[0] for x in links], pa.binary()), "b": pa.array([x[1] for x in links], pa.binary())})
 
 
+def _blocks(nodes: DataFrame) -> DataFrame:
+    """The texts of each cluster (``node, component``) dealt to blocks."""
+    counts = nodes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return nodes.join(counts, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+
+
+def _grouped(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    groups = connected_components(links).withColumnRenamed("component", "group")
+    return clusters.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
 def _confirmed(clusters: DataFrame, table: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between the texts of each cluster (``node, component``). A
-    cluster of more than a block's texts is compared block by block."""
-    counts = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    """Links that connect the alike texts of each cluster (``node, component``).
+
+    Texts are compared within blocks. In a cluster of several blocks, one text
+    of each group found so far is then compared with those of other groups,
+    which joins most groups of the blocks. What is still outside the cluster's
+    largest group is compared with all its texts, so that no link between
+    groups is missed and the largest one isn't compared with itself."""
     texts = table.join(clusters.select("node"), "node", "left_semi").groupBy("node").agg(
         F.min("text").alias("text"), F.first("sketch").alias("sketch")
     )
-    placed = clusters.join(counts, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    others = F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")
-    pairs = placed.join(texts, "node").select("component", "node", "text", "sketch", "block", others)
-    keys = ["component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    return pairs.groupBy(*keys).applyInArrow(lambda x: _link_block(x, size, percent), "a binary, b binary")
+
+    def linked(rows: DataFrame, *keys: str) -> DataFrame:
+        with_texts = rows.join(texts, "node").select(*keys, "node", "group", "inside", "text", "sketch")
+        found = with_texts.groupBy(*keys).applyInArrow(lambda x: _link_block(x, size, percent), "a binary, b binary")
+        return scratch_table(found, "minhash-links")
+
+    def within(rows: DataFrame) -> DataFrame:
+        marked = _blocks(rows).select("*", F.col("node").alias("group"), F.lit(True).alias("inside"))
+        return linked(marked, "component", "block")
+
+    links = within(clusters)
+    large = clusters.groupBy("component").count().where(F.col("count") > BLOCK).select("component")
+    if large.isEmpty():
+        return links
+    large = scratch_table(clusters.join(large, "component"), "minhash-large")
+    links = links.unionByName(within(_grouped(large, links).where(F.col("node") == F.col("group")).select("node", "component")))
+    groups = scratch_table(_grouped(large, links), "minhash-groups")
+    sizes = groups.groupBy("component", "group").count().groupBy("component")
+    largest = sizes.agg(F.max(F.struct("count", "group")).getField("group").alias("largest"))
+    outside = groups.join(largest, "component").where(F.col("group") != F.col("largest")).select("component", "node", "group")
+    outside = scratch_table(_blocks(outside), "minhash-outside")
+    every = _blocks(groups)
+    parts = every.select("component", F.col("block").alias("other"), "blocks").distinct()
+    sent = outside.select("component", "node", "group", "block").join(parts.drop("blocks"), "component")
+    others = every.select("component", "node", "group", F.col("block").alias("other"))
+    others = others.join(outside.select("component", "block").distinct(), "component")
+    both = sent.withColumn("inside", F.lit(True)).unionByName(others.withColumn("inside", F.lit(False)))
+    return links.unionByName(linked(both, "component", "block", "other"))
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
