@@ -221,11 +221,12 @@ def with_toxicity(docs: DataFrame, restorer: Restorer, lexicon: dict[str, float]
     of the lexicon, empty and null ones included, have a fifth of the overall
     share. A column named toxicity is replaced."""
     docs = docs.drop("toxicity")
-    shared = docs.sparkSession.sparkContext.broadcast((restorer, lexicon))
+    # The last two are filled by each process, for all its tasks: words that it
+    # has met, and those of them that stand for one of the lexicon.
+    shared = docs.sparkSession.sparkContext.broadcast((restorer, lexicon, set(), {}))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore, shares = shared.value
-        met, marked = set(), {}
+        restore, shares, met, marked = shared.value
         for batch in batches:
             scores = []
             for text in batch.column("text"):
@@ -235,7 +236,7 @@ def with_toxicity(docs: DataFrame, restorer: Restorer, lexicon: dict[str, float]
                     if hits:
                         marked[word] = max(hits, key=lambda x: (shares[x], x))
                 if len(met) > KNOWN:
-                    met = set(marked)
+                    met.clear()
                 met |= words
                 found = {marked[word] for word in marked.keys() & words}
                 scores.append(1 - (1 - base / 5) * math.prod(1 - shares[x] for x in sorted(found)))
