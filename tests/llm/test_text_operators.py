@@ -283,3 +283,22 @@ def test_main_text(spark):
     found = {row.page_id: row.text for row in main_text.extract_main_text(df).collect()}
     expected = {k: f"Title {k} & more First bold text {k}. Second line {k}" for k in range(6)}
     assert found == expected | {10: "", 11: "", 12: html.unescape("Only &lt;this&gt;")}
+
+
+def test_near_duplicates_of_a_cluster_of_many_blocks(spark, vocabulary, monkeypatch):
+    # A chain: each text shares enough with its neighbours only.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    rng = random.Random(12)
+    words = sentence(rng, vocabulary, 400).split()
+    texts = [" ".join(words[7 * i : 7 * i + 100]) for i in range(40)] + [sentence(rng, vocabulary, 100)]
+    rows = near_duplicates.near_duplicate_components(frame(spark, texts), 2).collect()
+    assert {row.doc_id: row.component_id for row in rows} == {**dict.fromkeys(range(40), 0), 40: 40}
+
+
+def test_finds_a_late_part_of_a_long_item(spark, vocabulary):
+    rng = random.Random(13)
+    item = sentence(rng, vocabulary, 300)
+    texts = [sentence(rng, vocabulary, 150) for _ in range(30)]
+    texts[7] += " " + " ".join(item.split()[180:280])
+    found = contamination.find_contamination(frame(spark, texts), spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert [(row.doc_id, row.item_id) for row in found.collect()] == [(7, 5)]

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from treatlift.llm.shared import scratch_table, utf8
 
 #: Items in one block, words in a passage and from one passage to the next.
-#: Longer items are searched by their first words.
+#: Items longer than a passage are searched in pieces, each of which counts.
 ITEMS, WIDTH, STEP = 500, 96, 48
 #: Dimensions of the latent space, and those computed on top for accuracy.
 RANK, MORE, POWERS = 128, 16, 2
@@ -37,6 +38,8 @@ COMMON, LEAST = 0.05, 3
 COSINE, SHARE, SHARE_WITH_ANSWER = 0.1, 0.6, 0.5
 #: Last part of an item that is taken as its answer.
 ANSWER = 0.2
+#: Passages that are multiplied at once.
+SLICE = 1024
 
 
 @dataclass
@@ -49,10 +52,17 @@ class Items:
 
     @classmethod
     def of(cls, rows: list) -> Items:
-        texts = [(row.text or b"").lower().split()[:STEP] if len((row.text or b"").split()) > WIDTH else
-                 (row.text or b"").lower().split() for row in rows]
-        numbers = {word: k for k, word in enumerate(sorted({word for text in texts for word in text}))}
-        return cls([row.item_id for row in rows], [[numbers[word] for word in text] for text in texts], numbers)
+        texts = [(row.item_id, piece) for row in rows for piece in _pieces(row.text.lower().split())]
+        numbers = {word: k for k, word in enumerate(sorted({word for _, text in texts for word in text}))}
+        return cls([item_id for item_id, _ in texts], [[numbers[word] for word in text] for _, text in texts], numbers)
+
+
+def _pieces(words: list[bytes]) -> list[list[bytes]]:
+    """An item that fits into a passage as it is, a longer one in pieces that
+    lie in one passage wherever they stand; the last ends with the item."""
+    if len(words) <= WIDTH:
+        return [words] if words else []
+    return [words[at : at + STEP] for at in range(0, len(words) - STEP, STEP)] + [words[-STEP:]]
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch], numbers: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
@@ -84,14 +94,22 @@ def _passages(batches: Iterator[pa.RecordBatch], numbers: dict[bytes, int], weig
         yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "words"])
 
 
-def _project(passages: list[np.ndarray], weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Weighted sums of the basis' rows, of length one for each passage."""
-    out = np.zeros((len(passages), basis.shape[1]), dtype=np.float32)
-    for k, own in enumerate(passages):
-        terms, n = np.unique(own, return_counts=True)
-        value = weights[terms] * (1 + np.log(n))
-        out[k] = (value / max(np.linalg.norm(value), 1e-9)).astype(np.float32) @ basis[terms]
-    return out
+def _weighted(passages: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """TF-IDF rows of length one, for passages that have words: each one's
+    distinct words, their values, the passage they are in, and where it begins."""
+    sizes = passages.value_lengths().to_numpy()
+    keys = np.repeat(np.arange(len(sizes)), sizes) * len(weights) + passages.flatten().to_numpy()
+    keys, n = np.unique(keys, return_counts=True)
+    row, terms = np.divmod(keys, len(weights))
+    begins = np.flatnonzero(np.diff(row, prepend=-1))
+    values = weights[terms] * (1 + np.log(n))
+    norms = np.sqrt(np.add.reduceat(values * values, begins))
+    return terms, (values / np.maximum(norms, 1e-9)[row]).astype(np.float32), row, begins
+
+
+def _project(terms: np.ndarray, values: np.ndarray, begins: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Weighted sums of the basis' rows for each passage."""
+    return np.add.reduceat(values[:, None] * basis[terms], begins)
 
 
 def _gram_product(passages: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -101,11 +119,12 @@ def _gram_product(passages: DataFrame, weights: np.ndarray, basis: np.ndarray) -
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(basis.shape, dtype=np.float32)
         for batch in batches:
-            for own in batch.column("words"):
-                terms, n = np.unique(own.values.to_numpy(), return_counts=True)
-                value = weights[terms] * (1 + np.log(n))
-                value = (value / max(np.linalg.norm(value), 1e-9)).astype(np.float32)
-                total[terms] += np.outer(value, value @ basis[terms])
+            for at in range(0, batch.num_rows, SLICE):
+                terms, values, row, begins = _weighted(batch.column("words").slice(at, SLICE), weights)
+                projected = _project(terms, values, begins, basis)
+                order = np.argsort(terms, kind="stable")
+                first = np.flatnonzero(np.diff(terms[order], prepend=-1))
+                total[terms[order][first]] += np.add.reduceat(values[order, None] * projected[row[order]], first)
         if total.any():
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
@@ -150,22 +169,23 @@ def _matches(batches: Iterator[pa.RecordBatch], items: Items, weights: np.ndarra
     def unit(x: np.ndarray) -> np.ndarray:
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
-    queries = unit(_project([np.array(x, dtype=np.int32) for x in items.words], weights, basis))
+    terms, values, _, begins = _weighted(pa.array(items.words, pa.list_(pa.int32())), weights)
+    queries = unit(_project(terms, values, begins, basis))
     counts = np.zeros((len(weights), len(items.words)), dtype=np.int16)
     for k, own in enumerate(items.words):
         np.add.at(counts[:, k], own, 1)
     least = SHARE_WITH_ANSWER * counts.sum(axis=0)
     for batch in batches:
         out = []
-        for at in range(0, batch.num_rows, 4096):
-            part = batch.slice(at, 4096)
-            passages = [x.values.to_numpy() for x in part.column("words")]
-            cosines = unit(_project(passages, weights, basis)) @ queries.T
+        for at in range(0, batch.num_rows, SLICE):
+            part = batch.slice(at, SLICE)
+            terms, values, _, begins = _weighted(part.column("words"), weights)
+            cosines = unit(_project(terms, values, begins, basis)) @ queries.T
             doc_ids = part.column("doc_id").to_pylist()
             # No more of an item's words can be in order than are there at all.
-            shared = np.array([counts[np.unique(x)].sum(axis=0) for x in passages])
+            shared = np.add.reduceat(counts[terms], begins)
             for row, item in np.argwhere((cosines >= COSINE) & (shared >= least)).tolist():
-                own, passage = items.words[item], passages[row].tolist()
+                own, passage = items.words[item], part.column("words")[row].as_py()
                 share = common_subsequence(own, passage) / len(own)
                 if share < SHARE_WITH_ANSWER:
                     continue
@@ -193,8 +213,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), utf8("text")).where("length(text) > 0")
     rows = rows.orderBy("item_id", "text").toLocalIterator()
     found = None
-    while block := [row for row, _ in zip(rows, range(ITEMS), strict=False)]:
-        part = _search_block(source, Items.of(block))
+    while block := list(islice(rows, ITEMS)):
+        items = Items.of(block)
+        if not items.words:
+            continue
+        part = _search_block(source, items)
         found = part if found is None else found.unionByName(part)
     if found is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, cosine double, share double, answered boolean")
