@@ -38,8 +38,6 @@ COMMON, LEAST = 0.05, 3
 COSINE, SHARE, SHARE_WITH_ANSWER = 0.1, 0.6, 0.5
 #: Last part of an item that is taken as its answer.
 ANSWER = 0.2
-#: Passages that are multiplied at once.
-SLICE = 1024
 
 
 @dataclass
@@ -94,22 +92,14 @@ def _passages(batches: Iterator[pa.RecordBatch], numbers: dict[bytes, int], weig
         yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "words"])
 
 
-def _weighted(passages: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """TF-IDF rows of length one, for passages that have words: each one's
-    distinct words, their values, the passage they are in, and where it begins."""
-    sizes = passages.value_lengths().to_numpy()
-    keys = np.repeat(np.arange(len(sizes)), sizes) * len(weights) + passages.flatten().to_numpy()
-    keys, n = np.unique(keys, return_counts=True)
-    row, terms = np.divmod(keys, len(weights))
-    begins = np.flatnonzero(np.diff(row, prepend=-1))
-    values = weights[terms] * (1 + np.log(n))
-    norms = np.sqrt(np.add.reduceat(values * values, begins))
-    return terms, (values / np.maximum(norms, 1e-9)[row]).astype(np.float32), row, begins
-
-
-def _project(terms: np.ndarray, values: np.ndarray, begins: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Weighted sums of the basis' rows for each passage."""
-    return np.add.reduceat(values[:, None] * basis[terms], begins)
+def _project(passages: list[np.ndarray], weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Weighted sums of the basis' rows, of length one for each passage."""
+    out = np.zeros((len(passages), basis.shape[1]), dtype=np.float32)
+    for k, own in enumerate(passages):
+        terms, n = np.unique(own, return_counts=True)
+        value = weights[terms] * (1 + np.log(n))
+        out[k] = (value / max(np.linalg.norm(value), 1e-9)).astype(np.float32) @ basis[terms]
+    return out
 
 
 def _gram_product(passages: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -119,12 +109,11 @@ def _gram_product(passages: DataFrame, weights: np.ndarray, basis: np.ndarray) -
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(basis.shape, dtype=np.float32)
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                terms, values, row, begins = _weighted(batch.column("words").slice(at, SLICE), weights)
-                projected = _project(terms, values, begins, basis)
-                order = np.argsort(terms, kind="stable")
-                first = np.flatnonzero(np.diff(terms[order], prepend=-1))
-                total[terms[order][first]] += np.add.reduceat(values[order, None] * projected[row[order]], first)
+            for own in batch.column("words"):
+                terms, n = np.unique(own.values.to_numpy(), return_counts=True)
+                value = weights[terms] * (1 + np.log(n))
+                value = (value / max(np.linalg.norm(value), 1e-9)).astype(np.float32)
+                total[terms] += np.outer(value, value @ basis[terms])
         if total.any():
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
@@ -169,23 +158,22 @@ def _matches(batches: Iterator[pa.RecordBatch], items: Items, weights: np.ndarra
     def unit(x: np.ndarray) -> np.ndarray:
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
-    terms, values, _, begins = _weighted(pa.array(items.words, pa.list_(pa.int32())), weights)
-    queries = unit(_project(terms, values, begins, basis))
+    queries = unit(_project([np.array(x, dtype=np.int32) for x in items.words], weights, basis))
     counts = np.zeros((len(weights), len(items.words)), dtype=np.int16)
     for k, own in enumerate(items.words):
         np.add.at(counts[:, k], own, 1)
     least = SHARE_WITH_ANSWER * counts.sum(axis=0)
     for batch in batches:
         out = []
-        for at in range(0, batch.num_rows, SLICE):
-            part = batch.slice(at, SLICE)
-            terms, values, _, begins = _weighted(part.column("words"), weights)
-            cosines = unit(_project(terms, values, begins, basis)) @ queries.T
+        for at in range(0, batch.num_rows, 4096):
+            part = batch.slice(at, 4096)
+            passages = [x.values.to_numpy() for x in part.column("words")]
+            cosines = unit(_project(passages, weights, basis)) @ queries.T
             doc_ids = part.column("doc_id").to_pylist()
             # No more of an item's words can be in order than are there at all.
-            shared = np.add.reduceat(counts[terms], begins)
+            shared = np.array([counts[np.unique(x)].sum(axis=0) for x in passages])
             for row, item in np.argwhere((cosines >= COSINE) & (shared >= least)).tolist():
-                own, passage = items.words[item], part.column("words")[row].as_py()
+                own, passage = items.words[item], passages[row].tolist()
                 share = common_subsequence(own, passage) / len(own)
                 if share < SHARE_WITH_ANSWER:
                     continue
@@ -209,6 +197,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``share`` is the part of the item's words that one passage has in order.
     Null and empty texts and items match nothing, nor do items of fewer than
     three words that aren't common. Rows that repeat an id are taken together."""
+    # Lower case here is that of all alphabets; that of bytes is A-Z's alone.
+    docs, benchmark = (x.withColumn("text", F.lower("text")) for x in (docs, benchmark))
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text"))
     rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), utf8("text")).where("length(text) > 0")
     rows = rows.orderBy("item_id", "text").toLocalIterator()

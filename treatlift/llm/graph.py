@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treatlift.session import require_checkpoint_dir
+from treatlift.llm.shared import scratch_table
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
@@ -25,21 +25,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to the smallest of them. Every component ends as a star; the number of
     turns grows with the logarithm of its size. Self-links and repeated links
     do no harm; no edges give no rows."""
-    require_checkpoint_dir(edges.sparkSession)
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = links.checkpoint()
+    links = scratch_table(links, "links")
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         links = _with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowered = _with_smallest(links)
-        links = (
+        turned = (
             lowered.select(F.col("b").alias("a"), F.col("low").alias("b"))
             .unionByName(lowered.select("a", F.col("low").alias("b")))
             .where("a <> b")
             .distinct()
-            .checkpoint()
         )
+        links = scratch_table(turned, "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == before:
             break

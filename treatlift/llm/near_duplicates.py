@@ -231,13 +231,13 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in "ab":
         ends = ends.join(sketches.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
-    loose = ends.where(near).select("a", "b").checkpoint()
+    loose = scratch_table(ends.where(near).select("a", "b"), "minhash-alike")
     clusters = connected_components(loose)
 
     placed = members.join(clusters, "node", "left")
     placed = placed.select("band", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_rows = placed.join(mixed, "band", "left_semi").join(sketches, "node").checkpoint()
+    open_rows = scratch_table(placed.join(mixed, "band", "left_semi").join(sketches, "node"), "minhash-open")
     left, right = (
         open_rows.select("band", *(F.col(c).alias(side + end) for c, end in _OPEN)) for side in ("a", "b")
     )
