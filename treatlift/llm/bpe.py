@@ -6,6 +6,9 @@ texts becomes a list of its distinct words and the sequence of their numbers,
 which keeps every position. A shuffle by word brings equal words of all blocks
 together; each is encoded once. A shuffle by block joins the ids back, and the
 sequence puts them in order. Decoding looks the ids up in the token-byte table.
+
+Words are dealt by their hash to as many buckets as a shuffle has partitions,
+and the words that a block has in one bucket travel as one compressed row.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +35,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Characters of text in one block.
 BLOCK = 24 << 20
+#: Words that a task remembers at most; when it has met more it starts anew.
+KNOWN_WORDS = 2_000_000
 
-_BLOCKS = "block long, doc_ids array<long>, counts array<int>, sequence binary, words array<string>"
+_BLOCKS = "block long, doc_ids array<long>, counts array<int>, sequence binary, buckets binary, words array<binary>"
 _NOT_PLAIN = re.compile(r" \s|\0")
 _CUT = re.compile(r"(?<=\S)(?= )")
 
@@ -49,16 +55,46 @@ def cut_words(text: str) -> list[str]:
     return found
 
 
-def _number_words(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts as numbers of their distinct words."""
+def _pack_numbers(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers, compressed; first all low bytes, then all
+    second ones and so on, as the higher ones are much alike."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+
+
+def _unpack_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
+
+
+def _pack_strings(strings: list[bytes]) -> bytes:
+    """Byte strings, compressed: how many, their lengths, and their bytes."""
+    sizes = np.array([len(strings), *map(len, strings)], dtype="<u4")
+    return zstandard.compress(sizes.tobytes() + b"".join(strings), 3)
+
+
+def _unpack_strings(packed: bytes) -> list[bytes]:
+    data = zstandard.decompress(packed)
+    count = int.from_bytes(data[:4], "little")
+    ends = (np.cumsum(np.frombuffer(data, "<u4", count + 1, 0)[1:], dtype=np.int64) + 4 * (count + 1)).tolist()
+    return [data[a:b] for a, b in zip([4 * (count + 1), *ends], ends, strict=False)]
+
+
+def _number_words(batches: Iterator[pa.RecordBatch], limit: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts as numbers of their distinct words. ``buckets`` has the
+    bucket of each number, and ``words`` the words of each bucket in order."""
     blocks = 0
 
     def block() -> pa.RecordBatch:
         number = (TaskContext.get().partitionId() << 32) + blocks
-        packed = zstandard.compress(np.concatenate([np.zeros(0, np.uint32), *sequence]).tobytes(), 3)
-        values = [[number], [ids], [counts], [packed], [list(numbers)]]
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.string())]
-        names = ["block", "doc_ids", "counts", "sequence", "words"]
+        packed = _pack_numbers(np.concatenate([np.zeros(0, np.uint32), *sequence]))
+        dealt: list[list[bytes]] = [[] for _ in range(buckets)]
+        places = np.empty(len(numbers), dtype=np.uint32)
+        for k, word in enumerate(map(str.encode, numbers)):
+            places[k] = crc32(word) % buckets
+            dealt[places[k]].append(word)
+        values = [[number], [ids], [counts], [packed], [_pack_numbers(places)], [[_pack_strings(x) if x else None for x in dealt]]]
+        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.list_(pa.binary())]
+        names = ["block", "doc_ids", "counts", "sequence", "buckets", "words"]
         return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], names)
 
     def empty() -> tuple[list, list, list, defaultdict]:
@@ -91,36 +127,32 @@ def spell_word(word: str) -> str:
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], encoder: Callable[[], Callable[[str], list[int]]]) -> Iterator[pa.RecordBatch]:
-    """Ids of sorted words: equal ones follow each other and are encoded once.
-    A row of the result holds the ids of many words of one block."""
-    encode, last, ids = encoder(), None, b""
+    """Ids of the words of one bucket, for each block that has some. The same
+    words come from many blocks and are encoded once."""
+    encode, known = encoder(), {}
     for batch in batches:
-        encoded = []
-        for word in batch.column("word").to_pylist():
-            if word != last:
-                last, ids = word, np.array(encode(spell_word(word)), dtype="<u4").tobytes()
-            encoded.append(ids)
-        blocks = batch.column("block").to_numpy()
-        numbers = batch.column("number").to_numpy().astype(np.uint32)
-        order = np.argsort(blocks, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
-            parts = [encoded[i] for i in own]
-            packed = [numbers[own].tobytes(), np.array([len(x) for x in parts], np.uint32).tobytes(), b"".join(parts)]
-            rows = [pa.array([blocks[own[0]]]), *(pa.array([zstandard.compress(x, 3)], pa.binary()) for x in packed)]
-            yield pa.RecordBatch.from_arrays(rows, ["block", "numbers", "sizes", "ids"])
+        for row in range(batch.num_rows):
+            words = _unpack_strings(batch.column("words")[row].as_py())
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            for word in words:
+                if word not in known:
+                    known[word] = np.array(encode(spell_word(word.decode())), dtype="<u4").tobytes()
+            ids = pa.array([_pack_strings([known[word] for word in words])], pa.binary())
+            own = batch.slice(row, 1)
+            yield pa.RecordBatch.from_arrays([own.column("block"), own.column("bucket"), ids], ["block", "bucket", "ids"])
 
 
 def _assemble(texts: pa.Table, parts: pa.Table) -> pa.Table:
     """Put the ids of one block's words in the order of its texts."""
-    table: dict[int, bytes] = {}
-    for row in parts.select(["numbers", "sizes", "ids"]).to_pylist():
-        numbers, sizes, ids = (zstandard.decompress(row[k]) for k in ("numbers", "sizes", "ids"))
-        ends = np.cumsum(np.frombuffer(sizes, np.uint32)).tolist()
-        for number, a, b in zip(np.frombuffer(numbers, np.uint32).tolist(), [0, *ends], ends, strict=False):
-            table[number] = ids[a:b]
     doc_ids, out = [], []
-    for row in texts.select(["doc_ids", "counts", "sequence"]).to_pylist():
-        sequence, at = np.frombuffer(zstandard.decompress(row["sequence"]), np.uint32), 0
+    for row in texts.select(["doc_ids", "counts", "sequence", "buckets"]).to_pylist():
+        order = np.argsort(_unpack_numbers(row["buckets"]), kind="stable").tolist()
+        table = [b""] * len(order)
+        found = (ids for part in parts.sort_by("bucket").column("ids") for ids in _unpack_strings(part.as_py()))
+        for number, ids in zip(order, found, strict=True):
+            table[number] = ids
+        sequence, at = _unpack_numbers(row["sequence"]), 0
         doc_ids += row["doc_ids"]
         for count in row["counts"]:
             out.append(b"".join(map(table.__getitem__, sequence[at : at + count].tolist())))
@@ -149,14 +181,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = BLOCK) -
         return own.encode_ordinary
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    blocks = scratch_table(source.mapInArrow(lambda x: _number_words(x, block_chars), _BLOCKS), "word-blocks")
-    words = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    encoded = (
-        words.repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(lambda x: _encode_words(x, encoder), "block long, numbers binary, sizes binary, ids binary")
-    )
-    texts = blocks.select("block", "doc_ids", "counts", "sequence").groupBy("block")
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = scratch_table(source.mapInArrow(lambda x: _number_words(x, block_chars, buckets), _BLOCKS), "word-blocks")
+    words = blocks.select("block", F.posexplode("words").alias("bucket", "words")).where("words is not null")
+    encoded = words.repartitionById(buckets, "bucket").mapInArrow(lambda x: _encode_words(x, encoder), "block long, bucket int, ids binary")
+    texts = blocks.select("block", "doc_ids", "counts", "sequence", "buckets").groupBy("block")
     return texts.cogroup(encoded.groupBy("block")).applyInArrow(_assemble, "doc_id long, n_tokens long, ids binary")
 
 
