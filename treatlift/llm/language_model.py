@@ -30,6 +30,8 @@ from treatlift.llm.shared import scratch_table, slices, utf8
 DEPTH = 5
 #: Words and grams that are looked up without a shuffle, at most.
 COMMON_WORDS, COMMON_GRAMS = 100_000, 2_000_000
+#: Size of the hash table of common grams, as a power of two.
+SLOT_BITS = 22
 #: Distinct words and grams counted in one task before they are passed on.
 PENDING_WORDS, PENDING_GRAMS = 400_000, 3_000_000
 
@@ -161,12 +163,20 @@ def gram_scores(grams: DataFrame) -> DataFrame:
     return decided.groupBy("gram", "m").agg(score.alias("score"))
 
 
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+
+
 def _score_texts(
     batches: Iterator[pa.RecordBatch], words: dict[bytes, float], unknown: float, grams: tuple[np.ndarray, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     """Sums over the common words and grams of each text, and its others. A
     word that training texts lack costs ``unknown``, and no other does."""
     keys, values = grams
+    # Most grams are found where their hash points; the others, of which two
+    # share a slot or which aren't common, by search.
+    index = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+    index[_slots(keys)] = np.arange(len(keys))
     for part in slices(batches, "text"):
         texts = [x.as_py().lower().split() for x in part.column("text")]
         sums, other_words = [], []
@@ -179,11 +189,12 @@ def _score_texts(
             other_words.append(others)
             sums.append((len(own), len(found) - found.count(unknown), math.fsum(found)))
         met, sizes = _text_grams(texts)
-        distinct, at = np.unique(met, return_inverse=True)
-        place = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
-        common = keys[place] == distinct
-        score = np.where(common, values[place], 0)[at]
-        rare = ~common[at]
+        place = index[_slots(met)]
+        others = np.flatnonzero(keys[place] != met)
+        distinct, at = np.unique(met[others], return_inverse=True)
+        place[others] = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)[at]
+        rare = keys[place] != met
+        score = np.where(rare, 0, values[place])
         row = np.repeat(np.arange(len(sizes)), sizes)
         ends = np.cumsum([0, *np.bincount(row[rare], minlength=len(sizes))]).astype(np.int32)
         n_tokens, n_known, base = zip(*sums, strict=True)
