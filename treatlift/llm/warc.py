@@ -6,12 +6,13 @@ which may lie in different files: each names its origin record and its number,
 and the last one the total length. Payloads travel as HTTP responses with
 chunked transfer framing, as crawlers store them.
 
-Archives are ordinary ``.warc`` files. A record ends with two line breaks,
-so Spark's text writer can write one record per row.
+Archives are WARC files compressed with gzip; plain ones are read too. A record
+ends with two line breaks, so Spark's text writer can write one record per row.
 """
 
 from __future__ import annotations
 
+import gzip
 import re
 import uuid
 from collections.abc import Iterator
@@ -25,9 +26,12 @@ from treatlift.llm.shared import scratch_path, scratch_table, slices, utf8
 #: Bytes of one record's block at most, of one HTTP chunk, and of a payload
 #: from which on it is worth a reference.
 SEGMENT, CHUNK, LEAST_SHARED = 1 << 16, 1 << 14, 100
-#: Records in one file at most, which keeps files under 64 MB.
+#: Records in one file at most, which keeps files under 64 MB uncompressed.
 FILE_RECORDS = 1000
 
+#: What every gzip file begins with.
+GZIP = b"\x1f\x8b"
+
 _BREAK = b"\r\n"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _FIELD = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)")
@@ -111,6 +115,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     )
     records = rows.mapInArrow(_write_records, "record binary").select(F.col("record").cast("string"))
     writer = records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS)
+    writer = writer.option("compression", "gzip")
     writer.text(path)
 
 
@@ -140,9 +145,9 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = [pa.string(), pa.int32(), pa.int64(), *[pa.string()] * 5, pa.binary()]
     names = [x.split()[0] for x in _PARSED.split(", ")]
     for batch in batches:
-        for content in batch.column("content"):
-            rows = []
-            for row in _parse(content.as_py()):
+        for value in batch.column("content"):
+            content, rows = value.as_py(), []
+            for row in _parse(gzip.decompress(content) if content.startswith(GZIP) else content):
                 rows.append(row)
                 if len(rows) == 256:
                     yield _columns(rows, kinds, names)
