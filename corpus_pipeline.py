@@ -20,6 +20,8 @@ from treatlift.llm.shared import scratch_table
 
 #: Columns that every stage but the last keeps.
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Words of the shortest passage that may not occur twice.
+REPEATED_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the runs of 400 bytes that occur more than once; a
-    character that is cut in two goes, and so does a document left empty."""
-    kept = repeats.remove_repeats(docs.select(COLUMNS))
+    """Documents without the passages of over 50 words, or of 400 bytes, that
+    occur more than once; a character that is cut in two goes, and so does a
+    document left empty."""
+    kept = repeats.remove_repeats(docs.select(COLUMNS), n_words=REPEATED_WORDS)
     whole = F.col("n_removed") == 0
     text = F.when(whole, F.col("kept").cast("string")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
     cut = kept.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))

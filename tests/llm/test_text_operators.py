@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from treatlift.llm import (
     bpe, contamination, language_model, main_text, near_duplicates, paragraph_sketches, repeats, token_files, toxicity, warc,
 )
@@ -106,6 +107,19 @@ def test_repeats_match_brute_force(spark, vocabulary):
     assert repeats.remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_cuts_repeated_passages_of_over_fifty_short_words(spark, vocabulary):
+    rng = random.Random(14)
+    short = [word for word in vocabulary if len(word) < 5]
+    long, brief = sentence(rng, short, 51), sentence(rng, short, 50)
+    assert len(long) < 300
+    own = [sentence(rng, vocabulary, 70) for _ in range(8)]
+    texts = [f"{own[0]} {long} {own[1]}", f"{own[2]}\n{long.replace(' ', '  ')}\n{own[3]}"]
+    texts += [f"{own[4]} {brief} {own[5]}", f"{own[6]} {brief} {own[7]}", "", None]
+    docs = frame(spark, texts).withColumn("source", F.lit("web"))
+    found = {row.doc_id: row.text for row in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {0: f"{own[0]} {own[1]}", 1: f"{own[2]}\n{own[3]}", 2: texts[2], 3: texts[3], 4: "", 5: ""}
+
+
 def test_bpe_equals_the_library_and_comes_back(spark):
     ranks = bpe.rank_table(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     own = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

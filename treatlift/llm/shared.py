@@ -94,8 +94,9 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 
 class RangeHash:
-    """64-bit hashes of any byte ranges of ``data``, each in constant time:
-    a polynomial over the bytes with random values, by prefix sums."""
+    """64-bit hashes of any ranges of ``data``, each in constant time: a
+    polynomial over the bytes with random values, or over 64-bit hashes as they
+    are, by prefix sums."""
 
     _cache: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -106,7 +107,8 @@ class RangeHash:
             self._cache[size] = (_powers(size, _BASE), _powers(size, _BASE_INVERSE))
         power, self._inverse = self._cache[size]
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[data] * power[: len(data)], out=self._sums[1:])
+        values = _BYTE_VALUE[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * power[: len(data)], out=self._sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of ``data[start:end]``; ranges of different length differ
