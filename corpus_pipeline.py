@@ -56,8 +56,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every document."""
-    return bpe.round_trip_digests(docs)
+    """``doc_id, n_tokens, ids, decoded_sha256`` of every document; ``ids`` has
+    its token ids as little-endian unsigned 32-bit integers."""
+    return bpe.round_trip(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

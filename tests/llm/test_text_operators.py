@@ -135,6 +135,15 @@ def test_bpe_equals_the_library_and_comes_back(spark):
     assert bpe.encode(frame(spark, []), ranks).count() == 0
 
 
+def test_prepared_corpus_has_the_token_ids(spark):
+    ranks = bpe.rank_table(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    own = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["Some words, and some more.", "", "été"]
+    rows = corpus_pipeline.encode_documents(spark, frame(spark, texts), "").collect()
+    assert {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in rows} == dict(enumerate(map(own.encode_ordinary, texts)))
+    assert {row.doc_id: row.decoded_sha256 for row in rows} == {i: hashlib.sha256(x.encode()).hexdigest() for i, x in enumerate(texts)}
+
+
 def test_packed_numbers_come_back():
     rng = np.random.default_rng(4)
     for size in (0, 1, 3, 4, 1000):

@@ -211,13 +211,17 @@ def _ranks(folder: str | None) -> dict[bytes, int]:
     return rank_table(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-def round_trip_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document; ``doc_id, n_tokens, ids_sha256,
+def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document; ``doc_id, n_tokens, ids,
     decoded_sha256``, where the last equals the digest of the text."""
     ranks = _ranks(tokenizer_dir)
-    return decode(encode(docs, ranks), ranks).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    decoded = decode(encode(docs, ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def round_trip_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The same with ``ids_sha256`` in place of the ids."""
+    return round_trip(docs, tokenizer_dir).select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def bpe_report(spark: SparkSession, data_dir: str) -> DataFrame:
