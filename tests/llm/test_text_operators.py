@@ -235,6 +235,15 @@ def test_finds_reworded_items(spark, vocabulary):
     assert contamination.find_contamination(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_finds_an_item_that_most_texts_hold(spark, vocabulary):
+    rng = random.Random(15)
+    items = [sentence(rng, vocabulary, 35) for _ in range(20)]
+    texts = [sentence(rng, vocabulary, 100) + (f" {items[3]} " if i % 5 else " ") + sentence(rng, vocabulary, 60) for i in range(100)]
+    texts += [items[3]] * 20
+    found = contamination.find_contamination(frame(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == {(i, 3) for i in range(120) if i % 5 or i >= 100}
+
+
 def test_common_subsequence():
     rng = random.Random(10)
     for _ in range(50):

@@ -30,8 +30,9 @@ from treatlift.llm.shared import scratch_table, utf8
 ITEMS, WIDTH, STEP = 500, 96, 48
 #: Dimensions of the latent space, and those computed on top for accuracy.
 RANK, MORE, POWERS = 128, 16, 2
-#: Words in over this share of texts carry no weight; a passage needs so many
-#: different others to be looked at.
+#: Words in over this share of texts and of items too carry no weight; a passage
+#: needs so many different others to be looked at. Words of one item that many
+#: texts hold are in many texts, but not in many items.
 COMMON, LEAST = 0.05, 3
 #: Cosine of a candidate, and share of an item's words that have to occur in
 #: order; the smaller one is enough if the answer is there.
@@ -54,6 +55,14 @@ class Items:
         numbers = {word: k for k, word in enumerate(sorted({word for _, text in texts for word in text}))}
         return cls([item_id for item_id, _ in texts], [[numbers[word] for word in text] for _, text in texts], numbers)
 
+    def frequencies(self) -> tuple[Counter, int]:
+        """In how many different items each word occurs, and their number."""
+        own: dict[int | None, set[int]] = {}
+        for item_id, words in zip(self.ids, self.words, strict=True):
+            own.setdefault(item_id, set()).update(words)
+        different = set(map(frozenset, own.values()))
+        return Counter(word for words in different for word in words), len(different)
+
 
 def _pieces(words: list[bytes]) -> list[list[bytes]]:
     """An item that fits into a passage as it is, a longer one in pieces that
@@ -196,7 +205,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``share`` is the part of the item's words that one passage has in order.
     Null and empty texts and items match nothing, nor do items of fewer than
-    three words that aren't common. Rows that repeat an id are taken together."""
+    three words that aren't common in texts and items alike. Rows that repeat an id are taken together."""
     # Lower case here is that of all alphabets; that of bytes is A-Z's alone.
     docs, benchmark = (x.withColumn("text", F.lower("text")) for x in (docs, benchmark))
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text"))
@@ -220,8 +229,10 @@ def _search_block(source: DataFrame, items: Items) -> DataFrame:
     counted = source.select("text").mapInArrow(lambda x: _frequencies(x, numbers.value), "word long, n long")
     counts = {row.word: row.n for row in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}  # the block's words
     texts = counts.pop(-1, 0)
-    weights = np.array([np.log((texts + 1) / (counts.get(k, 0) + 1)) for k in range(len(items.numbers))])
-    weights[[k for k, n in counts.items() if n > max(COMMON * texts, LEAST)]] = 0
+    weights = np.array([np.log(1 + (texts + 1) / (counts.get(k, 0) + 1)) for k in range(len(items.numbers))])
+    in_items, n_items = items.frequencies()
+    common = (k for k, n in counts.items() if n > max(COMMON * texts, LEAST))
+    weights[[k for k in common if in_items[k] > max(COMMON * n_items, LEAST)]] = 0
     passages = source.mapInArrow(lambda x: _passages(x, numbers.value, weights), "doc_id long, words array<int>")
     passages = scratch_table(passages, "passages")
     basis = latent_space(passages, weights)
