@@ -211,6 +211,17 @@ def test_restores_disguised_words(spark):
     assert [row.toxicity >= 0.5 for row in sorted(scored, key=lambda x: x.doc_id)] == [True] * 5 + [False] * 4
 
 
+def test_finds_where_spaced_words_begin_and_end(spark):
+    # Made-up texts with insults whose letters are spaced.
+    plain = "you are a man and i say that this is the stupid idiot of our old town who ran along a river".split()
+    rng = random.Random(16)
+    restorer = toxicity.fit_restorer(frame(spark, [" ".join(rng.choices(plain, k=30)) for _ in range(200)]))
+    written = ["a s t u p i d man", "y o u i d i o t", "you stu pid man", "this 1 d i 0 t", "y o u a r e " * 30 + "a n i d i o t"]
+    lexicon = {"stupid": 0.9, "idiot": 0.9}
+    scored = toxicity.with_toxicity(frame(spark, [*written, "you are a man", "i say a b c"]), restorer, lexicon, 0.1).collect()
+    assert [row.toxicity >= 0.5 for row in sorted(scored, key=lambda x: x.doc_id)] == [True] * 5 + [False] * 2
+
+
 def test_toxicity_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [row.toxicity for row in toxicity.score_toxicity(frame(spark, ["a b"]), labels).collect()] == [0.0]

@@ -4,6 +4,8 @@ What is written is taken as a noisy copy of what was meant: letters replaced
 by digits or signs, signs or spaces put between letters, letters repeated. Each
 written word spans a lattice of letters it may stand for, and Viterbi decoding
 finds the likeliest words in it under a character trigram model of the corpus.
+Where short pieces stand that are no words of the corpus, the lattice runs over
+them and their neighbours, and decoding also finds where words begin and end.
 The restored words are then scored by a lexicon learned from labelled texts:
 words that occur in toxic texts too much more often than in others for chance.
 """
@@ -20,14 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treatlift.llm.shared import scratch_table
+
 #: Labelled texts to learn from at most, and character trigrams to keep.
 LABELLED, TRIGRAMS = 100_000, 200_000
 #: Words of one kind kept in a process, and restorations tried of one word.
 KNOWN, PATHS = 1_000_000, 6
 #: Share of a word's texts in which the same other word may occur too.
 ALONE = 0.7
-#: A longer run of signs isn't a disguised word.
+#: A longer run of signs without white space isn't a disguised word.
 LONGEST = 40
+#: Letters of a piece that may be part of a word, and how often a word of that
+#: length has to occur to be one: so many times, and in this share of all words.
+SHORT, LEAST, LEAST_SHARE = 4, 4, 1e-6
 
 #: What letters a digit or sign may stand for.
 STANDS_FOR = {
@@ -35,13 +42,12 @@ STANDS_FOR = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "<": "c", "€": "e", "£": "l", "¡": "i",
 }
 #: Costs of the channel, as negative logarithms: a letter replaced, a sign
-#: put in, a letter repeated.
-REPLACED, INSERTED, REPEATED = 1.0, 0.3, 0.5
+#: put in, a letter repeated, a space put in, a space left out.
+REPLACED, INSERTED, REPEATED, SPLIT, JOINED = 1.0, 0.3, 0.5, 0.5, 4.0
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _EDGES = ".,;:?!\"'()[]{}…“”‘’«»¿-–—"
 _RUN = re.compile(r"(.)\1")
-_SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 
 
 @dataclass
@@ -50,12 +56,16 @@ class Restorer:
 
     trigrams: dict[str, float]
     floor: float
+    short: frozenset[str] = frozenset()
     known: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def __call__(self, word: str) -> tuple[str, ...]:
-        """Words that one written word (lower-cased, without white space)
-        stands for: its runs of letters, and its likeliest restorations if it
-        has signs or repeated letters."""
+        """Words that one written word (lower-cased) stands for: its runs of
+        letters, and its likeliest restorations if it has signs or repeated
+        letters. Pieces with spaces between them stand for the likeliest words
+        that they make up."""
+        if " " in word:
+            return self._segment(word)
         plain = word.strip(_EDGES)
         pieces = tuple(_LETTERS.findall(plain))
         if len(word) > LONGEST or not pieces or (pieces == (plain,) and plain == word and not _RUN.search(plain)):
@@ -79,9 +89,77 @@ class Restorer:
         ended = sorted((cost - self.trigrams.get(text[-2:] + "$", self.floor), text[2:]) for cost, text in beams)
         return [text for _, text in ended[:PATHS] if text]
 
+    def _segment(self, pieces: str) -> tuple[str, ...]:
+        """The words of the likeliest ways to read ``pieces``, whose spaces
+        may be dropped and others added. A path is the word it is in, and the
+        words before that as a linked list."""
+
+        def ended(cost: float, word: str) -> float:
+            return cost - self.trigrams.get(word[-2:] + "$", self.floor)
+
+        beams: list[tuple[float, str, tuple | None]] = [(0.0, "^^", None)]
+        for sign in pieces:
+            grown: dict[str, tuple[float, tuple | None]] = {}
+
+            def reach(word: str, cost: float, before: tuple | None, grown: dict = grown) -> None:
+                if word not in grown or cost < grown[word][0]:
+                    grown[word] = (cost, before)
+
+            if sign == " ":
+                for cost, word, before in beams:
+                    reach(word, cost + (SPLIT if word != "^^" else 0.0), before)
+                    if word != "^^":
+                        reach("^^", ended(cost, word), (word[2:], before))
+            else:
+                options = [(sign, 0.0)] if sign.isalpha() else [(x, REPLACED) for x in STANDS_FOR.get(sign, "")]
+                cost, word, before = min(((ended(c, w) + JOINED, w, b) for c, w, b in beams if w != "^^"), default=(0.0, "", None), key=lambda x: x[:2])
+                added = [(cost, "^^", (word[2:], before))] if word else []
+                for cost, word, before in (*beams, *added):
+                    for letter, extra in options:
+                        path = word + letter
+                        reach(path, cost + extra - self.trigrams.get(path[-3:], self.floor), before)
+                    if not sign.isalnum() or word[-1] == sign:
+                        reach(word, cost + (REPEATED if sign.isalpha() else INSERTED), before)
+            best = sorted((cost, word) for word, (cost, _) in grown.items())[: 4 * PATHS]
+            beams = [(cost, word, grown[word][1]) for cost, word in best] or beams
+        found: dict[str, None] = {}
+        seen: set[int] = set()  # paths share what lies before they part
+        for _, word, before in sorted(((ended(c, w) if w != "^^" else c, w, b) for c, w, b in beams), key=lambda x: x[:2])[:PATHS]:
+            found[word[2:]] = None
+            while before and id(before) not in seen:
+                seen.add(id(before))
+                found[before[0]] = None
+                before = before[1]
+        return tuple(filter(None, found))
+
+    def _is_part(self, piece: str) -> bool:
+        """Whether a written word is short, has letters and is none of the corpus."""
+        plain = piece.strip(_EDGES)
+        return len(plain) <= SHORT and plain not in self.short and bool(_LETTERS.search(plain))
+
+    def written(self, text: str) -> set[str]:
+        """Distinct words of a text as written. Single signs in a row, and
+        pieces that are no words, are taken with their neighbours as well."""
+        pieces = text.lower().split()
+        found = set(pieces)
+        parts = {x for x in found if len(x) <= SHORT + 2 and self._is_part(x)}
+        loose = parts | {x for x in found if len(x) == 1}
+        if not loose:
+            return found
+        start = None
+        for at, piece in enumerate([*pieces, ""]):
+            if piece in loose:
+                start = at if start is None else start
+            elif start is not None:
+                if at - start > 2 or not parts.isdisjoint(pieces[start:at]):
+                    near = (x for x in pieces[max(0, start - 1) : at + 1] if len(x) <= LONGEST)
+                    found.add(" ".join(near))
+                start = None
+        return found
+
     def words(self, text: str) -> set[str]:
         """All words that a text stands for."""
-        return {x for word in written_words(text) for x in self.of(word)}
+        return {x for word in self.written(text) for x in self.of(word)}
 
     def of(self, word: str) -> tuple[str, ...]:
         if word not in self.known:
@@ -91,17 +169,9 @@ class Restorer:
         return self.known[word]
 
 
-def written_words(text: str) -> set[str]:
-    """Distinct words of a text as written; single letters in a row are one
-    word as well."""
-    text = text.lower()
-    found = set(text.split())
-    found.update("".join(x.split()) for x in _SPACED.findall(text))
-    return found
-
-
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigrams of the letters of all words, ``^`` before and ``$`` after."""
+    """Trigrams of the letters of all words, ``^`` before and ``$`` after, and
+    the short words themselves after a ``=``."""
     totals, words = Counter(), Counter()
 
     def spend() -> None:
@@ -109,6 +179,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             marked = f"^^{word}$"
             for at in range(len(marked) - 2):
                 totals[marked[at : at + 3]] += n
+            if len(word) <= SHORT:
+                totals[f"={word}"] += n
         words.clear()
 
     for batch in batches:
@@ -123,12 +195,16 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit_restorer(docs: DataFrame) -> Restorer:
     """The character model of all texts of ``docs``."""
     counted = docs.select("text").mapInArrow(_count_trigrams, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), "gram").limit(TRIGRAMS).collect()
+    counted = scratch_table(counted, "character-model")
+    is_word = F.col("gram").startswith("=")
+    rows = counted.where(~is_word).orderBy(F.desc("n"), "gram").limit(TRIGRAMS).collect()
     contexts: Counter = Counter()
     for row in rows:
         contexts[row.gram[:2]] += row.n
     known = {row.gram: math.log(row.n / (contexts[row.gram[:2]] + 1)) for row in rows}
-    return Restorer(known, -math.log(sum(contexts.values()) + 2))
+    least = max(LEAST, LEAST_SHARE * contexts["^^"])
+    short = counted.where(is_word & (F.col("n") >= least)).orderBy(F.desc("n"), "gram").limit(TRIGRAMS).collect()
+    return Restorer(known, -math.log(sum(contexts.values()) + 2), frozenset(row.gram[1:] for row in short))
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, restorer: Restorer) -> tuple[dict[str, float], float]:
@@ -230,7 +306,7 @@ def with_toxicity(docs: DataFrame, restorer: Restorer, lexicon: dict[str, float]
         for batch in batches:
             scores = []
             for text in batch.column("text"):
-                words = written_words(text.as_py() or "")
+                words = restore.written(text.as_py() or "")
                 for word in words - met:
                     hits = shares.keys() & restore(word)
                     if hits:
