@@ -58,7 +58,7 @@ def letter_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The long words of each slice of the texts and how often it has them."""
-    for part in slices(batches, "text", 1 << 23):
+    for part in slices(batches, "text", 1 << 21):
         data, ends = buffers(part.column("text"))
         data = LOWER[data]
         starts, stops = letter_runs(data, ends)
