@@ -106,6 +106,18 @@ def global_running(
     return joined.select(*cols)
 
 
+def positions_by(df: DataFrame, group: str, order: Sequence[Column], measures: Sequence[str] = ()) -> DataFrame:
+    """Add ``k``, the position (from 1) of each row within its ``group`` in
+    ``order``, and ``cum_<m>`` within it. All groups are ordered together, so a
+    group that holds most rows is shared by many tasks. Groups are meant to be a
+    handful, such as campaigns: one row for each is broadcast."""
+    ranked = global_running(df, [F.asc(group), *order], measures).drop("n_total", *(f"tot_{m}" for m in measures))
+    before = {"k": F.min("k") - 1} | {f"cum_{m}": F.min_by(F.col(f"cum_{m}") - F.col(m), "k") for m in measures}
+    starts = ranked.groupBy(group).agg(*(start.alias(f"_before_{c}") for c, start in before.items()))
+    joined = ranked.join(F.broadcast(starts), group)
+    return joined.withColumns({c: F.col(c) - F.col(f"_before_{c}") for c in before}).select(*ranked.columns)
+
+
 def top_fraction(df: DataFrame, score: str, key: str, fraction: float, n_parts: int | None = None) -> DataFrame:
     """Rows with non-null ``score`` ranked by (score desc, key asc); keep ranks
     1..floor(fraction * n). Adds ``k``."""

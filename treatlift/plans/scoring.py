@@ -18,8 +18,8 @@ from treatlift.operators.design import CATEGORICAL_INPUTS, NUMERIC_INPUTS, compl
 from treatlift.operators.effects import stack_dims
 from treatlift.operators.ranking import quantile_values
 from treatlift.plans.reports import PROFILE_DIMS, current, current_once
-from treatlift.session import table_location
-from treatlift.sources.tables import read_table
+from treatlift.session import require_checkpoint_dir, table_location
+from treatlift.sources.tables import input_state, read_table
 from treatlift.sources.versions import read_latest, write_next
 
 MODEL_COLUMNS = (
@@ -31,6 +31,7 @@ STRATA = ("low", "medium", "high")
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current exposures usable by the models, materialised once."""
+    require_checkpoint_dir(spark)
     return complete_inputs(current(spark, data_dir)).select(*MODEL_COLUMNS).checkpoint(eager=True)
 
 
@@ -177,12 +178,13 @@ SCORED_COLUMNS = (
 def uplift_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end scoring; the scored table is written once and read back."""
     scored = score_all(model_rows(spark, data_dir), conversion_revenue(spark, data_dir)).select(*SCORED_COLUMNS)
-    return write_next(scored, table_location(spark, "scored_exposures", data_dir))
+    return write_next(scored, table_location(spark, "scored_exposures", data_dir), input_state(spark, data_dir, "exposures"))
 
 
 def scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest scored table, from a new scoring run if there is none."""
-    found = read_latest(spark, table_location(spark, "scored_exposures", data_dir))
+    """The latest scored table, from a new scoring run if there is none or the
+    exposures have changed since."""
+    found = read_latest(spark, table_location(spark, "scored_exposures", data_dir), input_state(spark, data_dir, "exposures"))
     return uplift_scoring_run(spark, data_dir) if found is None else found
 
 

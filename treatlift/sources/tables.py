@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from treatlift.sources.files import hadoop_path
+
 EXPOSURES = T.StructType(
     [
         T.StructField("exposure_id", T.LongType()),
@@ -122,6 +124,19 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def input_state(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A line that changes whenever files of the named tables do: their number,
+    their size and the time of the latest change."""
+    found = []
+    for name in names:
+        files, path = hadoop_path(spark, table_path(data_dir, name))
+        size, status = files.getContentSummary(path), files.getFileStatus(path)
+        parts = files.listStatus(path) if status.isDirectory() else [status]
+        latest = max((part.getModificationTime() for part in parts), default=0)
+        found.append(f"{name}:{size.getFileCount()}:{size.getLength()}:{latest}")
+    return " ".join(found)
+
+
 def read_checked(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
     """Read Parquet at ``path``, check it against ``schema``, return the
     declared columns in declared order."""

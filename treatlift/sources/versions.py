@@ -4,6 +4,9 @@ Each replacement is a new folder ``version=N`` beside the earlier ones. A
 version counts once Spark has marked it complete, so a write that was cut off
 leaves the version before it in force, and the next run writes the table anew.
 Earlier versions stay as they are.
+
+A version may name the state of the input that it was made from. A reader who
+asks for another state gets none, and makes the table anew.
 """
 
 from __future__ import annotations
@@ -12,7 +15,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from treatlift.sources.files import read_line, write_line
+
 _VERSION = re.compile(r"version=(\d+)$")
+_MADE_FROM = "_made_from"  # readers of Parquet skip names with an underscore
 
 
 def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
@@ -29,15 +35,24 @@ def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     return found
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest complete version of the table, or None if there is none."""
+def read_latest(spark: SparkSession, path: str, state: str | None = None) -> DataFrame | None:
+    """The latest complete version of the table, or None if there is none, or
+    none made from the input ``state``."""
     complete = [number for number, done in _versions(spark, path).items() if done]
-    return spark.read.parquet(f"{path}/version={max(complete)}") if complete else None
+    if not complete:
+        return None
+    folder = f"{path}/version={max(complete)}"
+    if state is not None and read_line(spark, f"{folder}/{_MADE_FROM}") != state:
+        return None
+    return spark.read.parquet(folder)
 
 
-def write_next(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df``, which may read the table itself, as its next version and
-    return that."""
+def write_next(df: DataFrame, path: str, state: str | None = None) -> DataFrame:
+    """Write ``df``, which may read the table itself, as its next version, made
+    from the input ``state``, and return that."""
     number = max(_versions(df.sparkSession, path), default=0) + 1
-    df.write.parquet(f"{path}/version={number}")
-    return df.sparkSession.read.parquet(f"{path}/version={number}")
+    folder = f"{path}/version={number}"
+    df.write.parquet(folder)
+    if state is not None:
+        write_line(df.sparkSession, f"{folder}/{_MADE_FROM}", state)
+    return df.sparkSession.read.parquet(folder)
