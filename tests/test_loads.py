@@ -3,10 +3,15 @@ incremental merge and reruns end in the same table as the batch load."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from compare import assert_same_rows, data_dir
+from treatlift.operators import loads as operators
 from treatlift.plans import loads, loads_sql
+from treatlift.sources import parts
+from treatlift.sources.tables import EXPOSURES
 
 CASES = {
     "exposures_clean_load": (loads.exposures_clean_load, loads_sql.EXPOSURES_CLEAN_LOAD_SQL),
@@ -45,11 +50,37 @@ def test_quarantine_and_clean_cover_every_id_once(spark):
 def test_incremental_merge_resumes_and_matches_batch_load(spark):
     where = data_dir("sf0.001")
     # Stop after a few daily slices, then resume, then re-run everything.
-    loads.incremental_merge(spark, where, stop_after=5)
-    stored = loads.incremental_merge(spark, where)
+    fifth = loads.incremental_merge(spark, where, stop_after=5).note
+    assert loads.incremental_merge(spark, where).note > fifth
     merged = loads.exposures_incremental_merge(spark, where)
     assert_same_rows(merged, loads_sql.EXPOSURES_CLEAN_LOAD_SQL, where)
-    assert stored.endswith("exposures_merged")
+
+
+def test_a_merge_cut_off_loses_nothing(spark, scratch, monkeypatch):
+    day, next_day = dt.datetime(2026, 1, 5, 12), dt.datetime(2026, 1, 6, 12)
+
+    def records(*rows):  # id, event time, arrival, outcome
+        values = [dict.fromkeys(EXPOSURES.names) | dict(exposure_id=i, event_time=at, ingested_at=came, treatment_exposed=1, conversion=y)
+                  for i, at, came, y in rows]
+        return operators.latest_with_reason(spark.createDataFrame(values, EXPOSURES))
+
+    def content(table):
+        return sorted((row.exposure_id, row.event_time, row.conversion) for row in operators.clean_view(table.read()).collect())
+
+    path = f"{scratch}/cut-off"
+    operators.StoredExposures(spark, path).merge(records((1, day, day, 0), (2, day, day, 1)), "one")
+    # Made-up corrections: both records move to the next day, which empties theirs, and one gets an invalid outcome.
+    moved = records((1, next_day, next_day, 1), (2, next_day, next_day, 7))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(parts, "write_line", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        operators.StoredExposures(spark, path).merge(moved, "two")
+    table = operators.StoredExposures(spark, path)
+    assert table.note == "one" and content(table) == [(1, day, 0), (2, day, 1)]
+    for _ in range(2):
+        table.merge(moved, "two")
+        assert table.note == "two" and content(table) == [(1, next_day, 1)]
+    table.merge(records((2, day, day, 1)), "late copy")  # an old record does not come back
+    assert content(table) == [(1, next_day, 1)]
 
 
 def test_profile_join_without_broadcast_splits_hot_user_and_keeps_rows(spark):

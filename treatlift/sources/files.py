@@ -37,3 +37,8 @@ def read_line(spark: SparkSession, path: str) -> str | None:
             finally:
                 stream.close()
     return None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, target = hadoop_path(spark, path)
+    return files.exists(target)

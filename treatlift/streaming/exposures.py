@@ -20,6 +20,7 @@ from treatlift.functions.rules import valid_binary
 from treatlift.functions.text import utc_date
 from treatlift.operators import loads
 from treatlift.operators.current import latest_per_key
+from treatlift.sources.files import exists
 from treatlift.sources.tables import EXPOSURES
 
 DAY_MICROS = 86_400_000_000
@@ -37,17 +38,11 @@ def exposure_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     )
 
 
-def _hadoop_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def merge_records(spark: SparkSession, records: DataFrame, stored_path: str) -> DataFrame:
+def merge_records(records: DataFrame, stored: loads.StoredExposures) -> DataFrame:
     """Merge raw records into the stored exposure table (latest record per
     id, tombstones kept); returns the incoming latest records."""
     incoming = loads.latest_with_reason(records).checkpoint(eager=True)
-    loads.merge_into_table(spark, incoming, stored_path, _hadoop_exists(spark, stored_path))
+    stored.merge(incoming)
     return incoming
 
 
@@ -56,10 +51,10 @@ def start_clean_load(stream: DataFrame, stored_path: str, quarantine_path: str,
     """Upsert each micro-batch into the stored clean table by exposure_id and
     write its invalid latest records to the quarantine table (one folder per
     batch, overwritten on replay)."""
-    spark = stream.sparkSession
+    stored = loads.StoredExposures(stream.sparkSession, stored_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = merge_records(spark, batch, stored_path)
+        incoming = merge_records(batch, stored)
         (
             loads.quarantine_view(incoming)
             .write.mode("overwrite")
@@ -89,11 +84,11 @@ def start_live_rates(stream: DataFrame, stored_path: str, rates_path: str, check
     micro-batch, rewrite the per campaign and arm conversion table from it.
     The table is a function of the stored records, so replays and
     corrections can never double count."""
-    spark = stream.sparkSession
+    stored = loads.StoredExposures(stream.sparkSession, stored_path)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_records(spark, batch, stored_path)
-        rates = arm_rates(loads.clean_view(spark.read.parquet(stored_path)))
+        merge_records(batch, stored)
+        rates = arm_rates(loads.clean_view(stored.read()))
         rates.coalesce(1).write.mode("overwrite").parquet(rates_path)
 
     w = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
@@ -133,11 +128,11 @@ def daily_counts(first: DataFrame) -> DataFrame:
 def close_days(spark: SparkSession, first_path: str, out_path: str, watermark_micros: int | None) -> None:
     """Write the row of every day whose window closed before the watermark
     and that has not been written yet."""
-    if watermark_micros is None or not _hadoop_exists(spark, first_path):
+    if watermark_micros is None or not exists(spark, first_path):
         return
     first = spark.read.parquet(first_path)
     written = set()
-    if _hadoop_exists(spark, out_path):
+    if exists(spark, out_path):
         written = {r[0] for r in spark.read.parquet(out_path).select("event_date").distinct().collect()}
     close_at = F.unix_date(F.col("event_date")).cast("long") * F.lit(DAY_MICROS) + F.lit(
         DAY_MICROS + CLOSE_AFTER_HOURS * 3_600_000_000
@@ -163,7 +158,7 @@ def start_daily_counts(stream: DataFrame, first_path: str, out_path: str, checkp
 
     def step(batch: DataFrame, batch_id: int) -> None:
         new = _first_records(batch)
-        if _hadoop_exists(spark, first_path):
+        if exists(spark, first_path):
             seen = spark.read.parquet(first_path).filter(F.col("batch_id") != batch_id).select("exposure_id")
             new = new.join(seen, "exposure_id", "left_anti")
         new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
