@@ -1,18 +1,21 @@
-"""Campaign results, and whom to contact next: lists within each campaign's
-budget, and a plan for one budget that all campaigns share."""
+"""Campaign results and reach, and whom to contact next: lists within each
+campaign's budget, and a plan for one budget that all campaigns share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treatlift.functions.text import utc_date
 from treatlift.operators import budget, cells
 from treatlift.operators.models import Z_975
 from treatlift.operators.ranking import positions_by
+from treatlift.operators.reach import SUMMARY, daily_summaries, reach
 from treatlift.plans import loads, scoring
 from treatlift.plans.reports import current
 from treatlift.session import require_checkpoint_dir, table_location
-from treatlift.sources.tables import read_table
+from treatlift.sources.parts import PartedTable
+from treatlift.sources.tables import input_state, read_table
 
 #: Part of what it would cost to contact every candidate.
 BUDGET_SHARE = 0.2
@@ -102,3 +105,43 @@ def campaign_results_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_location(spark, "campaign_results", data_dir)
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).orderBy("campaign_id")
+
+
+class ReachSummaries:
+    """Stored summaries of the users whom each campaign treated on each day."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = PartedTable(spark, path, SUMMARY, "date")
+
+    @property
+    def note(self) -> str | None:
+        """What the latest renewal noted."""
+        return self._table.note
+
+    def renew(self, exposures: DataFrame, dates: list | None = None, note: str | None = None) -> None:
+        """Renew the summaries of ``dates`` (by default all that have rows) from
+        the current ``exposures``; those of other days stay as they are."""
+        day = utc_date("event_time")
+        treated = exposures.where("treatment_exposed = 1 and campaign_id is not null")
+        if dates is not None:
+            treated = treated.where(day.isin(dates))
+        summaries = daily_summaries(treated, "campaign_id", day).withColumn("date", F.col("day"))
+        self._table.replace(summaries, self._table.values() if dates is None else dates, note)
+
+    def reach(self) -> DataFrame:
+        """Users reached on each day, in the 7 and 28 days up to it, and so far."""
+        return reach(self._table.read(), (1, 7, 28)).select(
+            F.col("group").alias("campaign_id"), F.col("day").alias("event_date"), "n_rows",
+            F.col("reach_1").alias("reach_1d"), F.col("reach_7").alias("reach_7d"), F.col("reach_28").alias("reach_28d"), "reach_total",
+        )
+
+
+def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users reached by each campaign over time. The summaries are renewed if
+    the exposures have changed."""
+    require_checkpoint_dir(spark)
+    summaries = ReachSummaries(spark, table_location(spark, "reach_summaries", data_dir))
+    state = input_state(spark, data_dir, "exposures")
+    if summaries.note != state:
+        summaries.renew(current(spark, data_dir), note=state)
+    return summaries.reach().orderBy("campaign_id", "event_date")
