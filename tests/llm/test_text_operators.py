@@ -155,8 +155,8 @@ def test_packed_numbers_come_back():
 
 def test_token_files_are_in_order(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = ["some words here", None, "", "some  more\n words", "words words"]
-    ids = [9, 3, -5, 3, 12]
+    texts = ["some words here", None, "", "some  more\n words", "words words", "ends <|endoftext|> written out"]
+    ids = [9, 3, -5, 3, 12, 10]
     token_files.write_token_files(frame(spark, texts, ids), f"{scratch}/tokens", path)
     rows = sorted(token_files.read_token_files(spark, f"{scratch}/tokens").collect(), key=lambda x: x.start)
     assert [row.doc_id for row in rows] == sorted(ids)
@@ -222,6 +222,24 @@ def test_finds_where_spaced_words_begin_and_end(spark):
     assert [row.toxicity >= 0.5 for row in sorted(scored, key=lambda x: x.doc_id)] == [True] * 5 + [False] * 2
 
 
+def test_words_that_are_not_decoded_stand_for_none_of_the_lexicon():
+    rng = random.Random(12)
+    lexicon = ["moron", "scumbag", "billig", "lull", "bob"]
+    spelt = [*lexicon, "mora", "sun", "cum", "gib"]
+    counts = Counter(f"^^{word}$"[k : k + 3] for word in spelt for k in range(len(word) + 1))
+    restorer = toxicity.Restorer({gram: math.log(n / 50) for gram, n in counts.items()}, 9.0)
+    outlines, allowed = toxicity.Outlines(lexicon), 0
+    for _ in range(4000):
+        written = "".join(
+            rng.choice([letter, letter, letter * 2, *(sign for sign, letters in toxicity.STANDS_FOR.items() if letter in letters)])
+            + rng.choice(["", "", "", rng.choice(".-!+ ²7x_")])
+            for letter in rng.choice(spelt)
+        ).strip()
+        allowed += outlines.allow(written)
+        assert outlines.allow(written) or set(lexicon).isdisjoint(restorer(written)), written
+    assert allowed < 3500
+
+
 def test_toxicity_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [row.toxicity for row in toxicity.score_toxicity(frame(spark, ["a b"]), labels).collect()] == [0.0]

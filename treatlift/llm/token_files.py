@@ -34,9 +34,8 @@ from treatlift.llm.shared import scratch_path, scratch_table
 _END = (0).to_bytes(4, "little")
 #: Tokens in one block, but for a single longer document.
 BLOCK = 1 << 20
-#: Words whose ids a process keeps at most.
-KNOWN_WORDS = 1_000_000
-_KNOWN: dict[str, dict[str, bytes]] = {}
+#: Words whose ids a task keeps at most.
+KNOWN_WORDS = 250_000
 
 _LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)], dtype=np.uint8)
 _FILE = "first_token long, doc_ids array<long>, counts array<int>, control binary, data binary"
@@ -64,10 +63,17 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     """Blocks of documents in their order, as token ids. A word that this
-    process has met lately isn't encoded again."""
+    task has met lately isn't encoded again. A text in which a special token is
+    written out has that token's id there, and is encoded as a whole."""
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known, part = _KNOWN.setdefault(path, {}), TaskContext.get().partitionId()
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    known: dict[str, bytes] = {}
+    part = TaskContext.get().partitionId()
+
+    def whole(text: str) -> list[str]:
+        known[text] = np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return [text]
+
     doc_ids, counts, ids, first = [], [], [], 0
 
     def block() -> pa.RecordBatch:
@@ -80,9 +86,10 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             rows = batch.slice(at, 256)
-            texts = [cut_words(x.as_py() or "") for x in rows.column("text")]
             if len(known) > KNOWN_WORDS:
                 known.clear()
+            texts = [x.as_py() or "" for x in rows.column("text")]
+            texts = [whole(x) if any(token in x for token in special) else cut_words(x) for x in texts]
             new = list({word for words in texts for word in words} - known.keys())
             for word, found in zip(new, tokenizer.encode_batch_fast(list(map(spell_word, new))), strict=True):
                 known[word] = np.array(found.ids, dtype="<u4").tobytes()

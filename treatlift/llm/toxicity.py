@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -26,8 +26,8 @@ from treatlift.llm.shared import scratch_table
 
 #: Labelled texts to learn from at most, and character trigrams to keep.
 LABELLED, TRIGRAMS = 100_000, 200_000
-#: Words of one kind kept in a process, and restorations tried of one word.
-KNOWN, PATHS = 1_000_000, 6
+#: Words kept in a process, and restorations tried of one word.
+KNOWN, PATHS = 200_000, 6
 #: Share of a word's texts in which the same other word may occur too.
 ALONE = 0.7
 #: A longer run of signs without white space isn't a disguised word.
@@ -48,6 +48,43 @@ REPLACED, INSERTED, REPEATED, SPLIT, JOINED = 1.0, 0.3, 0.5, 0.5, 4.0
 _LETTERS = re.compile(r"[^\W\d_]+")
 _EDGES = ".,;:?!\"'()[]{}…“”‘’«»¿-–—"
 _RUN = re.compile(r"(.)\1")
+_RUNS = re.compile(r"(.)\1+")
+
+#: Letters that a sign may confuse are taken as one, here i and l, and b and g.
+_ALIKE = {"l": "i", "b": "g"}
+_DIGITS = str.maketrans(_ALIKE | {sign: _ALIKE.get(letters[0], letters[0]) for sign, letters in STANDS_FOR.items() if sign.isdigit()})
+_SIGNS = str.maketrans({sign: _ALIKE.get(letters[0], letters[0]) for sign, letters in STANDS_FOR.items() if not sign.isdigit()})
+_EITHER = re.compile("[" + re.escape("".join(sign for sign in STANDS_FOR if not sign.isdigit())) + "]")
+
+
+def _outline(word: str) -> str:
+    """What stays of a word however it is disguised: its letters without
+    repeats, those that are confused taken as one."""
+    return _RUNS.sub(r"\1", "".join(filter(str.isalpha, word.translate(_DIGITS))))
+
+
+class Outlines:
+    """Tells written words that can't stand for any of ``words``, so that only
+    the few others need decoding."""
+
+    def __init__(self, words: Iterable[str]) -> None:
+        self._words = frozenset(words)
+        self._outlines = frozenset(map(_outline, self._words))
+
+    def allow(self, written: str) -> bool:
+        if written in self._words:
+            return True
+        if written.isalpha() and not _RUN.search(written):
+            return False
+        if not self._words.isdisjoint(_LETTERS.findall(written)):
+            return True
+        signs = len(_EITHER.findall(written))
+        if signs > 1:  # each may be a letter or put in
+            return bool(self._words)
+        found = {_outline(written), _outline(written.translate(_SIGNS))} if signs else {_outline(written)}
+        if " " in written:
+            return any(outline in x for outline in self._outlines for x in found)
+        return not self._outlines.isdisjoint(found)
 
 
 @dataclass
@@ -186,7 +223,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for text in batch.column("text"):
             words.update(x for x in (text.as_py() or "").lower().split() if x.isalpha())
-            if len(words) > KNOWN // 4:
+            if len(words) > KNOWN:
                 spend()
     spend()
     yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.int64())], ["gram", "n"])
@@ -240,6 +277,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, restorer: Restorer) -> tup
     counts = chosen.mapInArrow(count, "word string, clean long, toxic long").groupBy("word").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
+    counts = scratch_table(counts, "labelled-words")
     totals, words = counts.where("word = ''").first(), counts.count()
     if totals is None or not totals.toxic or not totals.clean:
         return {}, (totals.toxic + 0.5) / (totals.toxic + totals.clean + 1) if totals else 0.0
@@ -299,15 +337,15 @@ def with_toxicity(docs: DataFrame, restorer: Restorer, lexicon: dict[str, float]
     docs = docs.drop("toxicity")
     # The last two are filled by each process, for all its tasks: words that it
     # has met, and those of them that stand for one of the lexicon.
-    shared = docs.sparkSession.sparkContext.broadcast((restorer, lexicon, set(), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((restorer, lexicon, Outlines(lexicon), set(), {}))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore, shares, met, marked = shared.value
+        restore, shares, outlines, met, marked = shared.value
         for batch in batches:
             scores = []
             for text in batch.column("text"):
                 words = restore.written(text.as_py() or "")
-                for word in words - met:
+                for word in filter(outlines.allow, words - met):
                     hits = shares.keys() & restore(word)
                     if hits:
                         marked[word] = max(hits, key=lambda x: (shares[x], x))
