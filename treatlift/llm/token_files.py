@@ -35,7 +35,7 @@ _END = (0).to_bytes(4, "little")
 #: Tokens in one block, but for a single longer document.
 BLOCK = 1 << 20
 #: Words whose ids a task keeps at most.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 500_000
 
 _LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)], dtype=np.uint8)
 _FILE = "first_token long, doc_ids array<long>, counts array<int>, control binary, data binary"
@@ -65,6 +65,7 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
     """Blocks of documents in their order, as token ids. A word that this
     task has met lately isn't encoded again. A text in which a special token is
     written out has that token's id there, and is encoded as a whole."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_file(path)
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     known: dict[str, bytes] = {}
