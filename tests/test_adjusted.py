@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows, data_dir
 from treatlift.operators import bootstrap
 from treatlift.operators.matching import matched_effect
-from treatlift.plans.adjusted import robust_effects
+from treatlift.plans.adjusted import effect_by_earlier_contacts, policy_values, robust_effects
 from treatlift.plans.campaigns import ReachSummaries
+from treatlift.plans.campaigns_sql import EFFECT_BY_EARLIER_CONTACTS_SQL
 
 ROWS = "treatment_exposed int, conversion int, propensity_score double"
 
@@ -100,3 +102,23 @@ def test_reach_of_any_days_and_renewal_of_some(spark, scratch):
     ignored = [("A", 6, 500)]  # its day isn't renewed
     table.renew(exposures(seen + more + ignored), [start.date() + dt.timedelta(days=5)], "second")
     check(table, seen + more)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_effect_by_earlier_contacts_matches_sql(spark, folder):
+    where = data_dir(folder)
+    assert_same_rows(effect_by_earlier_contacts(spark, where), EFFECT_BY_EARLIER_CONTACTS_SQL, where, ordered=True)
+
+
+def test_policy_values_by_hand(spark):
+    rows = [(1, 1, 30.0, 2.0, 2.0, True), (1, 0, 0.0, 1.0, 4.0, None), (0, 1, 20.0, 0.0, 1.5, False), (0, 0, 0.0, 0.0, 3.0, True)]
+    table = spark.createDataFrame(rows, "treatment_exposed int, conversion int, revenue_usd double, spend_usd double, w double, chosen boolean")
+    found = {row.policy: row for row in policy_values(table, {"none": F.lit(False), "all": F.lit(True), "chosen": F.col("chosen")}).collect()}
+    for name, followed in {"none": [2, 3], "all": [0, 1], "chosen": [0, 2]}.items():
+        w, won, profit = np.array([(rows[i][4], rows[i][1], rows[i][2] - rows[i][3]) for i in followed]).T
+        mean = np.average(profit, weights=w)
+        row = found[name]
+        assert (row.n_rows, row.n_followed, row.conversion_rate) == (4, 2, pytest.approx(np.average(won, weights=w)))
+        assert row.profit_per_row == pytest.approx(mean)
+        assert row.std_error == pytest.approx(np.sqrt(((w * (profit - mean)) ** 2).sum()) / w.sum())
+    assert [found[name].share_treated for name in ("none", "all", "chosen")] == [0.0, 1.0, 0.5]

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from treatlift.functions.stats import Z_975
+
 TREATMENT = "treatment_exposed"
 OUTCOME = "conversion"
 
@@ -133,9 +135,36 @@ def treatment_rate_by_dims(df: DataFrame, dims: Sequence[str], t: str = TREATMEN
 def value_shares(df: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Count and share of each non-null value per dimension; the denominator is
     the number of rows where that dimension is non-null."""
-    from pyspark.sql import Window
-
     counts = stack_dims(df, dims).groupBy("dim", "dim_value").agg(F.count(F.lit(1)).alias("n_rows"))
     # The window runs over the already aggregated (dim, value) rows only.
     total = F.sum("n_rows").over(Window.partitionBy("dim"))
     return counts.withColumn("share", F.col("n_rows") / total)
+
+
+def difference_with_interval(arms: DataFrame, treated: str, control: str) -> DataFrame:
+    """Add ``effect``, the conversion rate ``treated`` minus ``control``, and its
+    95 % confidence interval ``ci_low`` to ``ci_high``, from the arm sizes
+    ``n_treated`` and ``n_control``; null if an arm is empty."""
+    def variance(rate: str, n: str) -> Column:
+        return F.col(rate) * (1 - F.col(rate)) / F.when(F.col(n) > 0, F.col(n))
+
+    reach = Z_975 * F.sqrt(variance(treated, "n_treated") + variance(control, "n_control"))
+    effect = F.col(treated) - F.col(control)
+    return arms.withColumns({"effect": effect, "ci_low": effect - reach, "ci_high": effect + reach})
+
+
+def effect_by_earlier_contacts(rows: DataFrame, days: int = 30, most: int = 5) -> DataFrame:
+    """Effect by how often the user had been treated in the ``days`` before, from
+    0 to ``most`` or more. ``rows`` have a ``user_id`` each. A user's rows are
+    sorted once, and the window moves along them."""
+    micros = F.unix_micros("event_time")
+    recent = Window.partitionBy("user_id").orderBy(micros).rangeBetween(-days * 86_400_000_000, -1)
+    earlier = F.least(F.coalesce(F.sum(TREATMENT).over(recent), F.lit(0)), F.lit(most)).cast("int")
+    treated, control = F.col(TREATMENT) == 1, F.col(TREATMENT) == 0
+    arms = rows.select(earlier.alias("earlier_contacts"), TREATMENT, OUTCOME).groupBy("earlier_contacts").agg(
+        F.count_if(treated).alias("n_treated"), F.count_if(control).alias("n_control"),
+        F.avg(F.when(treated, F.col(OUTCOME))).alias("rate_treated"), F.avg(F.when(control, F.col(OUTCOME))).alias("rate_control"),
+    )
+    steps = rows.sparkSession.range(most + 1).select(F.col("id").cast("int").alias("earlier_contacts"))
+    found = steps.join(arms, "earlier_contacts", "left").fillna(0, ["n_treated", "n_control"])
+    return difference_with_interval(found, "rate_treated", "rate_control").orderBy("earlier_contacts")

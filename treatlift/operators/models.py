@@ -26,10 +26,9 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treatlift.functions.stats import chi2_upper_tail, normal_two_sided_p
+from treatlift.functions.stats import Z_975, chi2_upper_tail, normal_two_sided_p
 from treatlift.operators.design import Design
 
-Z_975 = 1.959964
 LEAST_EIGENVALUE = 1e-9
 
 

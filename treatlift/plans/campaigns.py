@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from treatlift.functions.text import utc_date
 from treatlift.operators import budget, cells
-from treatlift.operators.models import Z_975
+from treatlift.operators.effects import difference_with_interval
 from treatlift.operators.ranking import positions_by
 from treatlift.operators.reach import SUMMARY, daily_summaries, reach
 from treatlift.plans import loads, scoring
@@ -82,16 +82,10 @@ def campaign_results(exposures: DataFrame, campaigns: DataFrame, revenue: float
         F.sum("spend_usd").alias("spend"),
     )
     found = campaigns.select("campaign_id", "campaign_name", "budget_usd").join(arms, "campaign_id", "full")
-    found = found.fillna(0, ["n_treated", "n_control", "spend"]).withColumn("effect", F.col("p1") - F.col("p0"))
-
-    def variance(p: str, n: str):
-        return F.col(p) * (1 - F.col(p)) / F.when(F.col(n) > 0, F.col(n))
-
-    reach = Z_975 * F.sqrt(variance("p1", "n_treated") + variance("p0", "n_control"))
+    found = difference_with_interval(found.fillna(0, ["n_treated", "n_control", "spend"]), "p1", "p0")
     extra, spend = F.col("extra_conversions"), F.col("spend")
     return found.withColumn("extra_conversions", F.col("effect") * F.col("n_treated")).select(
-        "campaign_id", "campaign_name", "n_treated", "n_control", "effect",
-        (F.col("effect") - reach).alias("ci_low"), (F.col("effect") + reach).alias("ci_high"), "extra_conversions", "spend",
+        "campaign_id", "campaign_name", "n_treated", "n_control", "effect", "ci_low", "ci_high", "extra_conversions", "spend",
         F.when(extra > 0, spend / extra).alias("cost_per_extra"),
         (extra * F.lit(revenue).cast("double") - spend).alias("profit"),
         F.when(F.col("budget_usd") != 0, spend / F.col("budget_usd")).alias("budget_share"),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the campaign results and contact lists,
+"""Reference SQL (DuckDB dialect) for campaign results, wear and contact lists,
 used by the tests to check the DataFrame plans."""
 
 from treatlift.plans.loads_sql import USERS_PROFILE_MERGE_SQL
@@ -42,3 +42,21 @@ valued AS (
   FROM (SELECT *, LOWER(TRIM(channel)) AS ch, LOWER(TRIM(device)) AS dev FROM prospects) p
   JOIN cells ON cells.channel = p.ch AND cells.device = p.dev JOIN campaigns USING (campaign_id)
 )""")
+
+EFFECT_BY_EARLIER_CONTACTS_SQL = with_ce("""
+SELECT earlier_contacts, n1 AS n_treated, n0 AS n_control, p1 AS rate_treated, p0 AS rate_control, p1 - p0 AS effect,
+  p1 - p0 - 1.959964 * sqrt(p1 * (1 - p1) / n1 + p0 * (1 - p0) / n0) AS ci_low,
+  p1 - p0 + 1.959964 * sqrt(p1 * (1 - p1) / n1 + p0 * (1 - p0) / n0) AS ci_high
+FROM (
+  SELECT g.n AS earlier_contacts, count(*) FILTER (WHERE treatment_exposed = 1) AS n1,
+    count(*) FILTER (WHERE treatment_exposed = 0) AS n0, avg(conversion) FILTER (WHERE treatment_exposed = 1) AS p1,
+    avg(conversion) FILTER (WHERE treatment_exposed = 0) AS p0
+  FROM (VALUES (0), (1), (2), (3), (4), (5)) g(n) LEFT JOIN counted ON least(counted.earlier, 5) = g.n GROUP BY g.n)
+ORDER BY earlier_contacts""", """
+known AS (SELECT * FROM ce WHERE user_id IS NOT NULL AND user_id <> 4200000017),
+counted AS (
+  SELECT a.exposure_id, any_value(a.treatment_exposed) AS treatment_exposed, any_value(a.conversion) AS conversion, count(b.exposure_id) AS earlier
+  FROM known a LEFT JOIN known b ON a.user_id = b.user_id AND b.treatment_exposed = 1
+    AND b.event_time < a.event_time AND b.event_time >= a.event_time - INTERVAL 720 HOUR
+  GROUP BY a.exposure_id
+)""")

@@ -272,23 +272,16 @@ def prospect_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _learned(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = model_rows(spark, data_dir)
-    design = fit_design(rows)
-    scored = learners.with_t_effect(rows, learners.t_learner_models(rows, design), design)
-    scored = scored.withColumn("uplift_score", F.col("t_learner_effect"))
-    return cells.with_expected_profit(scored, "uplift_score", conversion_revenue(spark, data_dir)).checkpoint(eager=True)
-
-
 def learned_decision_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-way labels from the two-model forest uplift."""
-    scored = _learned(spark, data_dir)
+    """Three-way labels from the two-model forest uplift in the scored table."""
+    scored = scored_table(spark, data_dir)
     q75 = targeting.upper_quantile(scored, "uplift_score")
     return targeting.decide(scored, "uplift_score", q75).select("exposure_id", "uplift_score", "expected_profit", "decision")
 
 
 def learned_target_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 100 profitable rows above the upper quartile of forest uplift."""
-    scored = _learned(spark, data_dir)
+    """Top 100 profitable rows above the upper quartile of forest uplift, from
+    the scored table."""
+    scored = scored_table(spark, data_dir)
     q75 = targeting.upper_quantile(scored, "uplift_score")
     return targeting.target_candidates(scored, "uplift_score", q75)
