@@ -151,6 +151,21 @@ def _link_block(rows: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([x[0] for x in links], pa.binary()), "b": pa.array([x[1] for x in links], pa.binary())})
 
 
+def _with_partners(rows: pa.Table) -> pa.Table:
+    """The rows of a pair of blocks that may be alike with one of another group
+    in the other block."""
+    _, group = np.unique(np.array(rows.column("group").to_pylist(), dtype=object), return_inverse=True)
+    inside = np.array(rows.column("inside").to_pylist(), dtype=bool)
+    planes = np.array(rows.column("sketch").to_pylist(), dtype=np.int64).view(np.uint64)
+    least = rows.column("least")[0].as_py()
+    kept = np.zeros(len(group), dtype=bool)
+    for i in np.flatnonzero(inside).tolist():
+        partners = _likely(planes, i, least) & (group != group[i]) & ~inside
+        kept |= partners
+        kept[i] = partners.any()
+    return rows.filter(pa.array(kept)).drop_columns(["sketch", "least"])
+
+
 def _blocks(nodes: DataFrame) -> DataFrame:
     """The texts of each cluster (``node, component``) dealt to blocks."""
     counts = nodes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -169,7 +184,8 @@ def _confirmed(clusters: DataFrame, table: DataFrame, size: int, percent: int) -
     of each group found so far is then compared with those of other groups,
     which joins most groups of the blocks. What is still outside the cluster's
     largest group is compared with all its texts, so that no link between
-    groups is missed and the largest one isn't compared with itself."""
+    groups is missed and the largest one isn't compared with itself. Sketches
+    are compared first, and only texts with a likely partner are sent."""
     texts = table.join(clusters.select("node"), "node", "left_semi").groupBy("node").agg(
         F.min("text").alias("text"), F.first("sketch").alias("sketch")
     )
@@ -200,7 +216,12 @@ def _confirmed(clusters: DataFrame, table: DataFrame, size: int, percent: int) -
     others = every.select("component", "node", "group", F.col("block").alias("other"))
     others = others.join(outside.select("component", "block").distinct(), "component")
     both = sent.withColumn("inside", F.lit(True)).unionByName(others.withColumn("inside", F.lit(False)))
-    return links.unionByName(linked(both, "component", "block", "other"))
+    keys = ["component", "block", "other"]
+    sketched = both.join(texts.select("node", "sketch"), "node").select(*keys, "node", "group", "inside", "sketch")
+    sketched = sketched.withColumn("least", F.lit(percent / 100 - MARGIN))
+    kinds = "component binary, block long, other long, node binary, group binary, inside boolean"
+    likely = sketched.withColumns({c: F.col(c).cast("long") for c in ("block", "other")}).groupBy(*keys).applyInArrow(_with_partners, kinds)
+    return links.unionByName(linked(scratch_table(likely, "minhash-likely"), *keys))
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
