@@ -363,3 +363,21 @@ def test_finds_a_late_part_of_a_long_item(spark, vocabulary):
     texts[7] += " " + " ".join(item.split()[180:280])
     found = contamination.find_contamination(frame(spark, texts), spark.createDataFrame([(5, item)], "item_id long, text string"))
     assert [(row.doc_id, row.item_id) for row in found.collect()] == [(7, 5)]
+
+
+def test_stages_keep_one_of_repeated_rows_and_drop_what_they_should(spark, scratch, vocabulary):
+    rng = random.Random(21)
+    texts = [sentence(rng, vocabulary, 80) for _ in range(8)]
+    near = texts[0] + " more"
+    rows = [(1, texts[0]), (1, texts[0]), (2, near), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, texts[3]), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, text, "en", "made up", 7) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = [(row.doc_id, row.text) for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sum(text in (texts[0], near) for _, text in left) == 1
+    assert sorted(map(repr, ((i, text) for i, text in left if text not in (texts[0], near)))) == sorted(
+        map(repr, [(3, texts[1]), (3, texts[2]), (None, texts[3]), (4, None), (5, "")])
+    )
+
+    item = " ".join(texts[5].split()[:20])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/stages/benchmark.parquet")
+    docs = spark.createDataFrame([(i, text, "en", "made up", 7) for i, text in [(1, texts[4]), (2, texts[5]), (3, None)]], docs.schema)
+    assert sorted(row.doc_id for row in corpus_pipeline.drop_contaminated(spark, docs, f"{scratch}/stages").collect()) == [1, 3]
