@@ -25,17 +25,20 @@ REPEATED_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose restored words don't make them toxic."""
+    """Documents whose restored words don't make them toxic. Null and empty
+    texts stay, and so do all rows if nothing is labelled toxic."""
     scored = toxicity.score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return scored.where("toxicity < 0.5").select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its runs of five
-    words; of rows that repeat a doc_id, those with the kept text."""
-    found = near_duplicates.near_duplicate_components(docs.select("doc_id", "text"))
-    gone = found.where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(COLUMNS)
+    words. Every row counts by itself: of rows that repeat a doc_id, or have
+    none, one stays as well. Texts without words all stay."""
+    keyed = scratch_table(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+    found = near_duplicates.near_duplicate_components(keyed.select(F.col("row").alias("doc_id"), "text"))
+    gone = found.where("not kept").select(F.col("doc_id").alias("row"))
+    return keyed.join(gone, "row", "left_anti").select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +53,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. Null and empty texts hold none;
+    rows that repeat a doc_id stay or go together."""
     found = contamination.find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
 
@@ -71,7 +75,8 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``."""
+    """Apply all stages to the documents of ``sf_dir``. No documents give no
+    rows, and columns other than :data:`COLUMNS` are left out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
