@@ -56,6 +56,16 @@ def test_incremental_merge_resumes_and_matches_batch_load(spark):
     assert_same_rows(merged, loads_sql.EXPOSURES_CLEAN_LOAD_SQL, where)
 
 
+def test_each_day_is_read_from_its_own_files(spark, scratch):
+    came = [dt.datetime(2026, 1, day, 23, 59) for day in (7, 5, 6, 5)]
+    raw = spark.createDataFrame([dict.fromkeys(EXPOSURES.names) | dict(exposure_id=i, ingested_at=at) for i, at in enumerate(came)], EXPOSURES)
+    slices = loads.slices_by_day(raw, f"{scratch}/by-day", None)
+    found = {day: sorted(row.exposure_id for row in rows.collect()) for day, rows in slices.items()}
+    assert found == {"2026-01-05": [1, 3], "2026-01-06": [2], "2026-01-07": [0]} and list(found) == sorted(found)
+    assert all(f"arrived={day}/" in file for day, rows in slices.items() for file in rows.inputFiles())
+    assert list(loads.slices_by_day(raw, f"{scratch}/by-day", "2026-01-06")) == ["2026-01-06", "2026-01-07"]
+
+
 def test_a_merge_cut_off_loses_nothing(spark, scratch, monkeypatch):
     day, next_day = dt.datetime(2026, 1, 5, 12), dt.datetime(2026, 1, 6, 12)
 
