@@ -133,3 +133,16 @@ def test_chi_square_tail_known_values():
     assert math.isclose(chi2_upper_tail(3.841458820694124, 1), 0.05, rel_tol=1e-9)
     assert math.isclose(chi2_upper_tail(18.307038053275146, 10), 0.05, rel_tol=1e-9)
     assert math.isclose(chi2_upper_tail(2.0, 2), math.exp(-1.0), rel_tol=1e-12)
+
+
+def test_logit_encodes_each_row_once(spark, rows):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        read.add(1)
+        return x
+
+    design = fit_design(rows)
+    stored = rows.withColumn("prior_spend_180d", counted("prior_spend_180d"))
+    assert models.fit_logit(stored, design).n_obs == read.value == rows.count()
