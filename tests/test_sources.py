@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from treatlift.functions.text import clean_lower, clean_upper
+from treatlift.plans import reports, scoring
 from treatlift.sources.tables import SchemaMismatch, read_source, read_table
 
 
@@ -42,3 +43,8 @@ def test_text_normalisation(spark):
     df = spark.createDataFrame([(" New  ",), ("VIP",), ("   ",), (None,)], "s string")
     got = [tuple(r) for r in df.select(clean_lower("s"), clean_upper("s")).collect()]
     assert got == [("new", "NEW"), ("vip", "VIP"), (None, None), (None, None)]
+
+
+def test_kept_rows_are_stored_by_column(spark):
+    for rows in (scoring.model_rows, reports.current_once):
+        assert rows(spark, data_dir("sf0.001")).inputFiles()  # so that a step reads the columns it needs
