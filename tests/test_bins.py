@@ -52,3 +52,15 @@ def test_binned_learner_equals_cell_difference(rows, monkeypatch):
     apart = got.join(rows.select("exposure_id", is_phone), "exposure_id").join(expected, "phone")
     n, most = apart.agg(F.count("*"), F.max(F.abs(F.col("t_learner_effect") - F.col("expected")))).first()
     assert n == 20_000 and most < 1e-9
+
+
+def test_combinations_are_scored_by_many_tasks(rows):
+    design, tasks = fit_design(rows, ("spend",), ("device",)), []
+
+    def score(cells):
+        tasks.append(cells.rdd.getNumPartitions())
+        return cells.withColumn("score", F.col("spend") * 2)
+
+    found = bins.fit_bins(rows, design, 32)
+    scored = bins.with_scores(rows, found, score)
+    assert scored.count() == 20_000 and tasks == [8]
