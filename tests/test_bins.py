@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from treatlift.operators import bins, learners
+from treatlift.operators import bins, learners, models
 from treatlift.operators.design import Design, fit_design
 
 
@@ -64,3 +67,46 @@ def test_combinations_are_scored_by_many_tasks(rows):
     found = bins.fit_bins(rows, design, 32)
     scored = bins.with_scores(rows, found, score)
     assert scored.count() == 20_000 and tasks == [8]
+
+
+def longest_method(df, capsys):
+    """Bytes of the longest Java method that Spark makes for ``df``."""
+    capsys.readouterr()
+    df.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
+def test_cells_follow_from_the_edges(spark):
+    edges = tuple(k / 3 for k in range(32))
+    found = bins.Bins({"a": edges, "b": edges}, {"c": ("x", "y")})
+    df = spark.range(500).selectExpr("id / 40 a", "id / 50 b", "'y' c")
+    numbers = df.select("a", "b", found.cell().alias("n")).collect()
+    assert [r.n for r in numbers] == [
+        2 * (32 * sum(r.a > x for x in edges[:-1]) + sum(r.b > x for x in edges[:-1])) + 1 for r in numbers
+    ]
+
+
+def test_both_effects_are_looked_up_by_code_that_java_compiles(spark, rows, capsys):
+    """Java doesn't compile methods of over 8,000 bytes."""
+    rows = rows.withColumn("visits", F.pmod(F.hash("exposure_id"), F.lit(977)))
+    design = fit_design(rows, ("spend", "visits"), ("device",))
+    one = learners.ForestSettings(num_trees=1, max_depth=2)
+    train, found = learners.training_rows(rows, design, most=1_000)
+    s_model, t_models = learners.s_learner_model(train, design, settings=one), learners.t_learner_models(train, design, settings=one)
+    both = learners.with_both_effects(rows, s_model, t_models, design, found)
+    single = learners.with_s_effect(rows, s_model, design, bins=found).select("exposure_id", F.col("s_learner_effect").alias("s"))
+    single = learners.with_t_effect(single.join(rows, "exposure_id"), t_models, design, found).select("exposure_id", "s", F.col("t_learner_effect").alias("t"))
+    assert both.join(single, "exposure_id").where("s = s_learner_effect and t = t_learner_effect").count() == 20_000
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert longest_method(both.select("*"), capsys) < 8_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_a_level_adds_its_coefficient(spark):
+    design = Design(("a",), {"c": ("x", "y", "z"), "d": ("u",)})
+    logit = models.LinearLogit(0.5, ("a", "c_y", "c_z"), (2.0, 3.0, -4.0))
+    df = spark.createDataFrame([(1.0, "x", "u"), (1.0, "y", None), (1.0, "z", "u"), (1.0, "new", "u"), (1.0, None, "u")], "a double, c string, d string")
+    found = [row.p for row in models.score(df, logit, design, "p").collect()]
+    assert found == pytest.approx([1 / (1 + math.exp(-x)) for x in (2.5, 5.5, -1.5, 2.5, 2.5)])
