@@ -93,6 +93,30 @@ def test_a_merge_cut_off_loses_nothing(spark, scratch, monkeypatch):
     assert content(table) == [(1, next_day, 1)]
 
 
+@pytest.mark.parametrize("most_files, most_broadcast", [(8, 2_000_000), (0, 2_000_000), (8, 0)])
+def test_merge_leaves_records_held_in_place(spark, scratch, monkeypatch, most_files, most_broadcast):
+    monkeypatch.setattr(operators, "MOST_FILES", most_files)
+    monkeypatch.setattr(operators, "MOST_BROADCAST", most_broadcast)
+    plans, replace = [], parts.PartedTable.replace
+
+    def noted(self, rows, *rest):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        replace(self, rows, *rest)
+
+    monkeypatch.setattr(parts.PartedTable, "replace", noted)
+    day = dt.datetime(2026, 1, 5)
+    table = operators.StoredExposures(spark, f"{scratch}/in-place-{most_files}-{most_broadcast}")
+    for came, first, won in ((1, 0, 0), (3, 50, 1), (2, 25, 0)):  # the last arrivals are older than some records held
+        rows = [dict.fromkeys(EXPOSURES.names) | dict(exposure_id=i, event_time=day, ingested_at=day + dt.timedelta(came), treatment_exposed=1, conversion=won)
+                for i in range(first, first + 100)]
+        table.merge(operators.latest_with_reason(spark.createDataFrame(rows, EXPOSURES)))
+    found = sorted((row.exposure_id, row.ingested_at.day, row.conversion) for row in table.read().collect())
+    assert found == [(i, 6, 0) if i < 25 else (i, 7, 0) if i < 50 else (i, 8, 1) for i in range(150)]
+    # Only where a date has many files are the records held dealt out anew, with all others.
+    assert all(plan.startswith("RebalancePartitions") == (most_files == 0) for plan in plans[1:])
+    assert not any("Window" in plan.partition("InMemoryRelation")[0] for plan in plans)
+
+
 def test_profile_join_without_broadcast_splits_hot_user_and_keeps_rows(spark):
     # Force the sort-merge plan a large user table gets, and a skew threshold
     # low enough that the shared user's partition is split into several tasks
