@@ -346,6 +346,33 @@ def test_main_text(spark):
     assert found == expected | {10: "", 11: "", 12: html.unescape("Only &lt;this&gt;")}
 
 
+def test_main_text_keeps_what_many_pages_of_a_host_share(spark):
+    """Half of the pages are edited copies of one article. No name tells what an
+    element is for, so only the template tells the menu from the article."""
+
+    def page(k):
+        shared = [f"Shared paragraph {n}." for n in range(4)] if k < 6 else [f"Own paragraph {k} {n}." for n in range(3)]
+        shared[k % 3] += f" Edited {k}." if k < 3 else ""
+        story = "".join(f"<p>{x}</p>" for x in shared)
+        text = " ".join([f"Title {k}", *shared])
+        return f"<div class=a1><a>Home</a><p>About us</p></div><div class=b{k}2><h1>Title {k}</h1>{story}</div><div class=c3>All rights</div>", text
+
+    pages = {k: page(k) for k in range(12)}
+    df = spark.createDataFrame([(k, f"http://copies.example/{k}", x) for k, (x, _) in pages.items()], "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in main_text.extract_main_text(df).collect()}
+    assert found == {k: text for k, (_, text) in pages.items()}
+
+
+def test_tokens_out_of_order_or_across_a_larger_class():
+    outer = [(1, n, n, [10 * n]) for n in range(4)]
+    assert main_text.misplaced_tokens(outer) == set()
+    assert main_text.misplaced_tokens([*outer[:1], (1, 1, 1, [35]), *outer[2:]]) == {1}
+    inside, across = [(2, 0, 8, [11, 14]), (2, 1, 9, [12, 15])], [(2, 0, 8, [11, 22]), (2, 1, 9, [21, 23])]
+    assert main_text.misplaced_tokens(outer + inside) == set()
+    assert main_text.misplaced_tokens(outer + across) == {8, 9}
+    assert main_text.misplaced_tokens([(2, 0, 8, [1, 2]), (2, 1, 9, [3, 4])]) == {9}
+
+
 def test_near_duplicates_of_a_cluster_of_many_blocks(spark, vocabulary, monkeypatch):
     # A chain: each text shares enough with its neighbours only.
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
