@@ -12,6 +12,7 @@ from treatlift.operators import loads as operators
 from treatlift.plans import loads, loads_sql
 from treatlift.sources import parts
 from treatlift.sources.tables import EXPOSURES
+from treatlift.streaming import exposures as streams
 
 CASES = {
     "exposures_clean_load": (loads.exposures_clean_load, loads_sql.EXPOSURES_CLEAN_LOAD_SQL),
@@ -117,6 +118,20 @@ def test_merge_leaves_records_held_in_place(spark, scratch, monkeypatch, most_fi
     assert not any("Window" in plan.partition("InMemoryRelation")[0] for plan in plans)
 
 
+def test_live_rates_store_only_what_they_need(spark, scratch):
+    day, where = dt.datetime(2026, 1, 5, 12), f"{scratch}/live"
+    # Made-up arrivals: the second file corrects exposure 1 and makes exposure 2 invalid by a column that isn't stored.
+    for hour, rows in enumerate([((1, 0, 3), (2, 1, 3), (3, 0, 3)), ((1, 1, 3), (2, 1, -1))]):
+        values = [dict.fromkeys(EXPOSURES.names) | dict(exposure_id=i, campaign_id=" c1", event_time=day, ingested_at=day + dt.timedelta(hours=hour),
+                  treatment_exposed=1, conversion=y, prior_visits_30d=visits, landing_url="https://shop.example/") for i, y, visits in rows]
+        spark.createDataFrame(values, EXPOSURES).coalesce(1).write.mode("append").parquet(f"{where}/in")
+        stream = streams.exposure_stream(spark, f"{where}/in")
+        streams.start_live_rates(stream, f"{where}/stored", f"{where}/rates", f"{where}/progress").awaitTermination()
+    assert [tuple(row) for row in spark.read.parquet(f"{where}/rates").collect()] == [("C1", 1, 2, 1, 0.5)]
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{where}/stored/records")
+    assert set(stored.columns) == {"exposure_id", "event_time", "ingested_at", "campaign_id", "treatment_exposed", "conversion", "reason"}
+
+
 def test_profile_join_without_broadcast_splits_hot_user_and_keeps_rows(spark):
     # Force the sort-merge plan a large user table gets, and a skew threshold
     # low enough that the shared user's partition is split into several tasks

@@ -25,6 +25,8 @@ from treatlift.sources.tables import EXPOSURES
 
 DAY_MICROS = 86_400_000_000
 CLOSE_AFTER_HOURS = 48
+#: What the live rates keep of an exposure.
+RATE_COLUMNS = ("exposure_id", "event_time", "ingested_at", "campaign_id", "treatment_exposed", "conversion")
 
 
 def exposure_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -41,7 +43,7 @@ def exposure_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 def merge_records(records: DataFrame, stored: loads.StoredExposures) -> DataFrame:
     """Merge raw records into the stored exposure table (latest record per
     id, tombstones kept); returns the incoming latest records."""
-    incoming = loads.latest_with_reason(records).checkpoint(eager=True)
+    incoming = loads.latest_with_reason(records, stored.columns).checkpoint(eager=True)
     stored.merge(incoming)
     return incoming
 
@@ -80,15 +82,15 @@ def arm_rates(clean: DataFrame) -> DataFrame:
 
 def start_live_rates(stream: DataFrame, stored_path: str, rates_path: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Keep the current record of every exposure and, after each
-    micro-batch, rewrite the per campaign and arm conversion table from it.
+    """Keep the current record of every exposure, as far as the rates need it,
+    and, after each micro-batch, rewrite the per campaign and arm conversion table from it.
     The table is a function of the stored records, so replays and
     corrections can never double count."""
-    stored = loads.StoredExposures(stream.sparkSession, stored_path)
+    stored = loads.StoredExposures(stream.sparkSession, stored_path, RATE_COLUMNS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         merge_records(batch, stored)
-        rates = arm_rates(loads.clean_view(stored.read()))
+        rates = arm_rates(stored.read().filter(F.col("reason").isNull()))
         rates.coalesce(1).write.mode("overwrite").parquet(rates_path)
 
     w = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
